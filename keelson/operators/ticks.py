@@ -21,8 +21,9 @@ SOURCE_FLOORS = {"oracle": 10000.0}
 DEFAULT_FLOOR = 0.0
 
 
-def clean_ticks(raw: DataFrame, floors: dict[str, float] | None = None) -> DataFrame:
-    """Parsed, plausible ticks, one row per message number ``seq``."""
+def tick_rows(raw: DataFrame, floors: dict[str, float] | None = None) -> DataFrame:
+    """Parsed, plausible ticks: tick time is the source time, else arrival; the price must parse after
+    trimming as a finite number above the source's floor. Repeats are not removed here."""
     floors = floors or SOURCE_FLOORS
     price = as_double(F.trim(F.col("price")))
     floor = F.lit(DEFAULT_FLOOR)
@@ -33,8 +34,13 @@ def clean_ticks(raw: DataFrame, floors: dict[str, float] | None = None) -> DataF
         F.coalesce("event_ts", "recv_ts").alias("tick_ts"),
         price.alias("price"),
         floor.alias("_floor"),
-    ).filter(F.col("price").isNotNull() & (F.col("price") > F.col("_floor")))
-    return ticks.drop("_floor").dropDuplicates(["seq"])
+    )
+    return ticks.filter(F.col("price").isNotNull() & (F.col("price") > F.col("_floor"))).drop("_floor")
+
+
+def clean_ticks(raw: DataFrame, floors: dict[str, float] | None = None) -> DataFrame:
+    """Clean ticks, one row per message number ``seq`` (repeated messages are whole-row copies)."""
+    return tick_rows(raw, floors).dropDuplicates(["seq"])
 
 
 def blocked(ticks: DataFrame, lookback_s: float, block_s: float, key: str = "asset") -> DataFrame:
