@@ -454,7 +454,8 @@ def conviction(feat: DataFrame, p_col: str = "p_raw", drift: DataFrame | None =
         clash, conv * 0.85
     ).otherwise(conv)
     side = F.when(F.col(p_col) > q, "UP").when(F.col(p_col) < q, "DOWN").otherwise("NONE")
-    out = feat.withColumns({"conviction": conv, "signal_side": side, "edge": edge})
+    out = feat.withColumns({"conviction": conv, "signal_side": side, "edge": edge, "confidence_w": w,
+                            "max_div": max_div})
     if drift is not None:
         d = drift.select("obs_id", F.col("p_up").alias("_dp"))
         out = out.join(d, "obs_id", "left")
