@@ -113,3 +113,52 @@ def action_success_rates(spark: SparkSession, folder: str):
     out, ck = _dirs(spark, "success_rates")
     run_to_end(jobs.success_rates_stream(_stream(spark, folder, "bot_events"), out, ck))
     return jobs.success_rates_from_sink(spark, out)
+
+
+def quote_state(spark: SparkSession, folder: str):
+    """Rebuild each market's quote after every order-book message, as a stream keyed by market."""
+    from keelson.operators import quotes as qt
+
+    out, ck = _dirs(spark, "quote_state")
+    catalog = mk.catalog(spark.read.parquet(table_path(folder, "event_docs")))
+    updates = qt.market_updates(_stream(spark, folder, "book_messages"), catalog)
+    q = qt.quote_state_stream(updates).writeStream.format("parquet").option("path", out).option(
+        "checkpointLocation", ck).outputMode("append").trigger(availableNow=True).start()
+    run_to_end(q)
+    return spark.read.parquet(out)
+
+
+def signal_to_settlement(spark: SparkSession, folder: str):
+    """The trading data flow as incremental jobs over one landing folder: clean ticks, market outcomes and
+    quote state stream in; gate decisions and first entries are computed per market; positions from
+    fills are settled against the streamed outcomes. Returns one row per stage with its row count and
+    table path."""
+    from keelson.operators import decisions as dc
+    from keelson.operators import events as ev
+
+    root = run_folder(spark, "signal_to_settlement")
+    stages = {}
+    ticks_dir = os.path.join(root, "clean_ticks")
+    run_to_end(jobs.clean_ticks_stream(_stream(spark, folder, "price_ticks"), ticks_dir,
+                                       os.path.join(root, "_ck", "ticks")))
+    stages["clean_ticks"] = ticks_dir
+    catalog = mk.catalog(spark.read.parquet(table_path(folder, "event_docs")))
+    out_dir = os.path.join(root, "outcomes")
+    ticks_stream = spark.readStream.schema(spark.read.parquet(ticks_dir).schema).parquet(ticks_dir)
+    run_to_end(jobs.window_outcomes_stream(ticks_stream, catalog, out_dir, os.path.join(root, "_ck", "outcomes")))
+    stages["outcomes"] = out_dir
+    features = spark.read.parquet(table_path(folder, "feature_log"))
+    decisions = dc.entry_gates(features)
+    stages["decisions"] = os.path.join(root, "decisions")
+    decisions.write.mode("overwrite").parquet(stages["decisions"])
+    stages["entries"] = os.path.join(root, "entries")
+    dc.first_entries(spark.read.parquet(stages["decisions"])).write.mode("overwrite").parquet(stages["entries"])
+    fills = ev.events_of(spark.read.parquet(table_path(folder, "bot_events")), "fill")
+    stages["positions"] = os.path.join(root, "positions")
+    rk.inventory(fills).write.mode("overwrite").parquet(stages["positions"])
+    outcomes = jobs.outcomes_from_sink(spark, out_dir, catalog)
+    parsed = lg.parse(spark.read.parquet(table_path(folder, "trade_ledger")))
+    stages["settlements"] = os.path.join(root, "settlements")
+    rk.settlement_pnl(parsed, outcomes).write.mode("overwrite").parquet(stages["settlements"])
+    rows = [(name, spark.read.parquet(path).count(), path) for name, path in stages.items()]
+    return spark.createDataFrame(rows, "stage string, rows bigint, path string")
