@@ -175,29 +175,32 @@ def _tick_frames_at(ticks: DataFrame, probes: DataFrame, lookbacks: list[int], b
     trailing frame [t - L, t]: first and last tick, tick count and in-frame step sums."""
     lb = max(lookbacks)
     steps = tk.with_steps(tk.blocked(ticks, lb, block_s)).filter("_own").select(
-        "asset", "_us", "seq", "price", "_idx", "_dt", "_r",
+        "asset", "_us", "_ord", "seq", "price", "_idx", "_dt", "_r", "_r2",
     )
-    step_dt = F.when(F.col("_dt") > 0, F.col("_dt"))
     t = steps.select(
-        "asset", "_us", F.lit(None).cast("bigint").alias("_probe"),
+        "asset", "_us", "_ord", F.lit(None).cast("bigint").alias("_probe"),
         F.struct(
             F.col("price").alias("p"), F.col("_us").alias("u"), F.col("_idx").alias("i"),
-            step_dt.alias("dt"), F.col("_r").alias("r"), (F.col("_r") * F.col("_r") / step_dt).alias("r2"),
+            F.col("_dt").alias("dt"), F.col("_r").alias("r"), F.col("_r2").alias("r2"),
         ).alias("_t"),
     )
-    p = probes.select("asset", F.col("_pu").alias("_us"), F.col("obs_id").alias("_probe"),
+    # A probe sorts after every tick of its microsecond, so ticks at the probe time are in its frames.
+    p = probes.select("asset", F.col("_pu").alias("_us"), (F.col("_pu") * tk.TIE_SLOTS + tk.TIE_SLOTS - 1).alias("_ord"),
+                      F.col("obs_id").alias("_probe"),
                       F.lit(None).cast(t.schema["_t"].dataType).alias("_t"))
     block_us = int(block_s * US)
     u = t.unionByName(p).withColumn("_blk", F.floor(F.col("_us") / block_us)).withColumn("_own", F.lit(True))
     halo = u.filter(F.col("_probe").isNull() & (F.col("_us") >= (F.col("_blk") + 1) * block_us - lb * US))
     u = u.unionByName(halo.withColumns({"_blk": F.col("_blk") + 1, "_own": F.lit(False)}))
-    base = Window.partitionBy("asset", "_blk").orderBy("_us", F.col("_probe").asc_nulls_first())
+    base = Window.partitionBy("asset", "_blk").orderBy("_ord", F.col("_probe").asc_nulls_first())
+    tick = F.when(F.col("_t").isNotNull(), F.struct(F.col("_ord"), F.col("_t")))
     cols = {}
     for L in lookbacks:
+        # Every tick with a time in [t - L, t] belongs to the probe's frame, including ticks at exactly t.
         fr = Window.partitionBy("asset", "_blk").orderBy("_us").rangeBetween(-L * US, 0)
-        first = F.first("_t", ignorenulls=True).over(fr)
+        first = F.min(tick).over(fr)["_t"]
         cols[f"_first_{L}"] = first
-        cols[f"_last_{L}"] = F.last("_t", ignorenulls=True).over(fr)
+        cols[f"_last_{L}"] = F.max(tick).over(fr)["_t"]
         cols[f"_n_{L}"] = F.count("_t").over(fr)
         cols[f"_steps_{L}"] = F.count("_t.dt").over(fr) - F.when(first["dt"].isNotNull(), 1).otherwise(0)
         for c in ["dt", "r", "r2"]:

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from keelson.functions.json import as_double
 
 US = 1_000_000
+# Ticks of one asset that share a microsecond are ordered by ``seq``; ``_ord = microseconds * TIE_SLOTS +
+# position within the microsecond`` is a unique order value used to pick the first tick of a frame.
+TIE_SLOTS = 1024
 # Lowest plausible price per source; the on-chain oracle publishes unscaled values below this by mistake.
 SOURCE_FLOORS = {"oracle": 10000.0}
 DEFAULT_FLOOR = 0.0
@@ -66,6 +69,8 @@ def blocked(ticks: DataFrame, lookback_s: float, block_s: float, key: str = "ass
         F.last("_last", ignorenulls=True).over(sw).alias("_carry"),
     )
     w = Window.partitionBy(key, "_blk").orderBy(*order)
+    tie = F.row_number().over(w) - F.rank().over(Window.partitionBy(key, "_blk").orderBy("_us"))
+    t = t.withColumn("_ord", F.col("_us") * TIE_SLOTS + F.least(tie, F.lit(TIE_SLOTS - 1)))
     own = t.withColumn("_rn", F.row_number().over(w)).join(summary, [key, "_blk"])
     own = own.withColumns({
         "_prev_price": F.when(F.col("_rn") == 1, F.col("_carry.price")).otherwise(F.lag("price").over(w)),
@@ -80,16 +85,33 @@ def blocked(ticks: DataFrame, lookback_s: float, block_s: float, key: str = "ass
 
 
 def _frame(lookback_s: float, key: str = "asset"):
+    """Ticks from exactly ``lookback_s`` seconds before the current tick's time up to that time. Ticks sharing
+    the current time but later in ``seq`` order are inside this range; ``_later`` removes them."""
     return Window.partitionBy(key, "_blk").orderBy("_us").rangeBetween(-int(lookback_s * US), 0)
 
 
+def _later(col, key: str = "asset"):
+    """Sum of ``col`` over ticks with the same time as the current tick but after it in ``seq`` order."""
+    w = Window.partitionBy(key, "_blk", "_us").orderBy("_ord").rowsBetween(1, Window.unboundedFollowing)
+    return F.coalesce(F.sum(col).over(w), F.lit(0))
+
+
+def _first_in(fr, *cols):
+    """The earliest tick of a frame, as a struct of ``cols`` (deterministic among equal times)."""
+    return F.min(F.struct(F.col("_ord"), *[F.col(c) for c in cols])).over(fr)
+
+
 def with_steps(b: DataFrame) -> DataFrame:
     """Per-tick step columns from the previous tick: up move, gap in seconds, log return."""
     dt = (F.col("_us") - F.col("_prev_us")) / US
+    step_dt = F.when(dt > 0, dt)
+    r = F.when(dt > 0, F.log(F.col("price") / F.col("_prev_price")))
     return b.withColumns({
         "_up": F.when(F.col("price") > F.col("_prev_price"), 1).otherwise(0),
-        "_dt": dt,
-        "_r": F.when(dt > 0, F.log(F.col("price") / F.col("_prev_price"))),
+        "_dt": step_dt,
+        "_r": r,
+        "_r2": r * r / step_dt,
+        "_has": F.when(step_dt.isNotNull(), 1).otherwise(0),
     })
 
 
@@ -103,53 +125,53 @@ def momentum_score(change, up_share):
 def momentum(ticks: DataFrame, lookbacks: list[int] | None = None, block_s: float = 3600.0) -> DataFrame:
     """Trailing momentum per tick for each lookback (seconds)."""
     lookbacks = lookbacks or MOMENTUM_LOOKBACKS
-    b = with_steps(blocked(ticks, max(lookbacks), block_s))
+    b = with_steps(blocked(ticks, max(lookbacks), block_s)).withColumns({
+        "_later_n": _later(F.lit(1)), "_later_up": _later(F.col("_up")),
+    })
     cols = {}
     for lb in lookbacks:
         fr = _frame(lb)
-        n = F.count(F.lit(1)).over(fr)
-        first = F.first("price").over(fr)
-        ups = F.sum("_up").over(fr) - F.first("_up").over(fr)
-        frame_score = momentum_score(F.col("price") / first - 1, ups / (n - 1))
+        first = _first_in(fr, "price", "_up")
+        n = F.count(F.lit(1)).over(fr) - F.col("_later_n")
+        ups = F.sum("_up").over(fr) - F.col("_later_up") - first["_up"]
+        frame_score = momentum_score(F.col("price") / first["price"] - 1, ups / (n - 1))
         # Fewer than two ticks in the frame: the last two ticks decide.
         pair_score = momentum_score(
             F.col("price") / F.col("_prev_price") - 1, F.when(F.col("price") > F.col("_prev_price"), 1.0).otherwise(0.0)
         )
-        cols[f"mom_{lb}"] = (
-            F.when(F.col("_idx") < 2, F.lit(0.0)).when(n >= 2, frame_score).otherwise(pair_score)
-        )
+        cols[f"mom_{lb}"] = F.when(F.col("_idx") < 2, F.lit(0.0)).when(n >= 2, frame_score).otherwise(pair_score)
     return b.withColumns(cols).filter("_own").select("seq", "asset", "tick_ts", *cols.keys())
 
 
 def acceleration(ticks: DataFrame, half_s: int = 30, min_ticks: int = 10, block_s: float = 3600.0) -> DataFrame:
     """tanh(1000 x (return over the last ``half_s`` seconds - return over the ``half_s`` before))."""
-    b = blocked(ticks, 2 * half_s, block_s)
+    b = blocked(ticks, 2 * half_s, block_s).withColumn("_later_n", _later(F.lit(1)))
     recent = _frame(half_s)
-    base = Window.partitionBy("asset", "_blk").orderBy("_us")
-    earlier = base.rangeBetween(-2 * half_s * US, -half_s * US - 1)
-    n_recent = F.count(F.lit(1)).over(recent)
+    earlier = Window.partitionBy("asset", "_blk").orderBy("_us").rangeBetween(-2 * half_s * US, -half_s * US - 1)
+    n_recent = F.count(F.lit(1)).over(recent) - F.col("_later_n")
     n_early = F.count(F.lit(1)).over(earlier)
-    r_recent = F.col("price") / F.first("price").over(recent) - 1
-    r_early = F.last("price").over(earlier) / F.first("price").over(earlier) - 1
+    r_recent = F.col("price") / _first_in(recent, "price")["price"] - 1
+    e_first = _first_in(earlier, "price")["price"]
+    e_last = F.max(F.struct(F.col("_ord"), F.col("price"))).over(earlier)["price"]
     accel = F.when(
         (F.col("_idx") < min_ticks) | (n_recent < 2) | (n_early < 2), F.lit(0.0)
-    ).otherwise(F.tanh(1000 * (r_recent - r_early)))
+    ).otherwise(F.tanh(1000 * (r_recent - (e_last / e_first - 1))))
     return b.withColumn("accel", accel).filter("_own").select("seq", "asset", "tick_ts", "accel")
 
 
 def _vol_expr(fr, min_idx=10, min_frame=5, min_steps=3):
     """Realized volatility of per-second log returns over frame ``fr`` (steps inside the frame only)."""
+    first = _first_in(fr, "_dt", "_r", "_r2", "_has")
+
     def inner_sum(c):
-        return F.coalesce(F.sum(c).over(fr), F.lit(0.0)) - F.coalesce(F.first(c).over(fr), F.lit(0.0))
-
-    step_dt = F.when(F.col("_dt") > 0, F.col("_dt"))
-    steps = F.count(step_dt).over(fr) - F.when(F.first(step_dt).over(fr).isNotNull(), 1).otherwise(0)
-    big_t = inner_sum(step_dt)
-    sum_r = inner_sum(F.col("_r"))
-    sum_r2 = inner_sum(F.col("_r") * F.col("_r") / step_dt)
-    m = sum_r / big_t
-    var = sum_r2 / big_t - m * m
-    n = F.count(F.lit(1)).over(fr)
+        return (F.coalesce(F.sum(c).over(fr), F.lit(0.0)) - _later(F.col(c))
+                - F.coalesce(first[c], F.lit(0.0)))
+
+    steps = F.sum("_has").over(fr) - _later(F.col("_has")) - first["_has"]
+    big_t = inner_sum("_dt")
+    m = inner_sum("_r") / big_t
+    var = inner_sum("_r2") / big_t - m * m
+    n = F.count(F.lit(1)).over(fr) - _later(F.lit(1))
     return F.when((F.col("_idx") < min_idx) | (n < min_frame) | (steps < min_steps), F.lit(0.0)).otherwise(
         F.sqrt(F.greatest(var, F.lit(1e-20)))
     )
