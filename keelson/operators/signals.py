@@ -170,50 +170,33 @@ def snapshot_history(features: DataFrame, as_of=None, hours: float = 24.0, marke
 # ---------------------------------------------------------------- tick-based probability
 
 
-def _tick_frames_at(ticks: DataFrame, probes: DataFrame, lookbacks: list[int], block_s: float = 3600.0) -> DataFrame:
-    """For every probe row (asset, ``_pu`` time in micros), aggregates over the asset's ticks in each
-    trailing frame [t - L, t]: first and last tick, tick count and in-frame step sums."""
-    lb = max(lookbacks)
-    steps = tk.with_steps(tk.blocked(ticks, lb, block_s)).filter("_own").select(
-        "asset", "_us", "_ord", "seq", "price", "_idx", "_dt", "_r", "_r2",
-    )
-    t = steps.select(
-        "asset", "_us", "_ord", F.lit(None).cast("bigint").alias("_probe"),
-        F.struct(
-            F.col("price").alias("p"), F.col("_us").alias("u"), F.col("_idx").alias("i"),
-            F.col("_dt").alias("dt"), F.col("_r").alias("r"), F.col("_r2").alias("r2"),
-        ).alias("_t"),
-    )
-    # A probe sorts after every tick of its microsecond, so ticks at the probe time are in its frames.
-    p = probes.select("asset", F.col("_pu").alias("_us"), (F.col("_pu") * tk.TIE_SLOTS + tk.TIE_SLOTS - 1).alias("_ord"),
-                      F.col("obs_id").alias("_probe"),
-                      F.lit(None).cast(t.schema["_t"].dataType).alias("_t"))
-    block_us = int(block_s * US)
-    u = t.unionByName(p).withColumn("_blk", F.floor(F.col("_us") / block_us)).withColumn("_own", F.lit(True))
-    halo = u.filter(F.col("_probe").isNull() & (F.col("_us") >= (F.col("_blk") + 1) * block_us - lb * US))
-    u = u.unionByName(halo.withColumns({"_blk": F.col("_blk") + 1, "_own": F.lit(False)}))
-    base = Window.partitionBy("asset", "_blk").orderBy("_ord", F.col("_probe").asc_nulls_first())
-    tick = F.when(F.col("_t").isNotNull(), F.struct(F.col("_ord"), F.col("_t")))
-    cols = {}
-    for L in lookbacks:
-        # Every tick with a time in [t - L, t] belongs to the probe's frame, including ticks at exactly t.
-        fr = Window.partitionBy("asset", "_blk").orderBy("_us").rangeBetween(-L * US, 0)
-        first = F.min(tick).over(fr)["_t"]
-        cols[f"_first_{L}"] = first
-        cols[f"_last_{L}"] = F.max(tick).over(fr)["_t"]
-        cols[f"_n_{L}"] = F.count("_t").over(fr)
-        cols[f"_steps_{L}"] = F.count("_t.dt").over(fr) - F.when(first["dt"].isNotNull(), 1).otherwise(0)
-        for c in ["dt", "r", "r2"]:
-            cols[f"_{c}_{L}"] = F.coalesce(F.sum(f"_t.{c}").over(fr), F.lit(0.0)) - F.coalesce(first[c], F.lit(0.0))
-    cols["_idx_upto"] = F.last("_t.i", ignorenulls=True).over(base.rowsBetween(Window.unboundedPreceding, 0))
-    return u.withColumns(cols).filter(F.col("_probe").isNotNull())
-
-
-def drift_probability(features: DataFrame, ticks: DataFrame, max_window: int = 300) -> DataFrame:
-    """P(UP) from trailing tick drift and volatility: Phi(mu * sqrt(left) / sigma), clamped to [0.01, 0.99]."""
+def drift_probability(features: DataFrame, ticks: DataFrame, max_window: int = 300, block_s: float = 3600.0) -> DataFrame:
+    """P(UP) from trailing tick drift and volatility: Phi(mu * sqrt(left) / sigma), clamped to [0.01, 0.99].
+
+    The window is min(300, 0.8 x interval) seconds of the asset's clean ticks ending at the observation.
+    Observations join their asset's tick blocks (with the lookback halo) and one vectorised kernel per
+    block finds each window by binary search and sums steps with cumulative sums.
+    """
+    from keelson.operators import tick_kernels as kern
+
     f = with_market(features).withColumn("_pu", F.unix_micros("ts"))
     windows = sorted({min(max_window, int(0.8 * s)) for s in (300, 900)})
-    frames = _tick_frames_at(ticks, f.select("asset", "_pu", "obs_id"), windows)
+    lb = max(windows)
+    ticks_b = tk.blocked(ticks, lb, block_s).select(
+        "asset", "_blk", "seq", "_us", "price", "_prev_price", F.col("_prev_us").cast("double").alias("_prev_us"),
+        "_idx", F.lit(None).cast("bigint").alias("_probe"),
+    )
+    block_us = int(block_s * US)
+    probes = f.select(
+        "asset", F.floor(F.col("_pu") / block_us).alias("_blk"), F.lit(None).cast("bigint").alias("seq"),
+        F.col("_pu").alias("_us"), F.lit(None).cast("double").alias("price"),
+        F.lit(None).cast("double").alias("_prev_price"), F.lit(None).cast("double").alias("_prev_us"),
+        F.lit(None).cast("bigint").alias("_idx"), F.col("obs_id").alias("_probe"),
+    )
+    kernel = kern.drift_block
+    schema = "obs_id long, " + ", ".join(f"mu_{w} double, sigma_{w} double, n_{w} long" for w in windows)
+    frames = ticks_b.unionByName(probes).groupBy("asset", "_blk").applyInPandas(
+        lambda pdf: kernel(pdf, windows), schema)
 
     def pick(name):
         expr = None
@@ -222,25 +205,8 @@ def drift_probability(features: DataFrame, ticks: DataFrame, max_window: int = 3
             expr = F.when(cond, F.col(f"{name}_{w_s}")) if expr is None else expr.when(cond, F.col(f"{name}_{w_s}"))
         return expr
 
-    frames = frames.join(
-        f.select(F.col("obs_id").alias("_probe"), "interval_secs"), "_probe"
-    )
-    g = frames.select(
-        F.col("_probe").alias("obs_id"),
-        pick("_first").alias("first"), pick("_last").alias("last"), pick("_n").alias("n"),
-        pick("_steps").alias("steps"), pick("_dt").alias("big_t"), pick("_r").alias("sum_r"),
-        pick("_r2").alias("sum_r2"), F.col("_idx_upto").alias("idx"),
-    )
-    m = F.col("sum_r") / F.col("big_t")
-    sigma = F.when(
-        F.coalesce(F.col("idx"), F.lit(0)) < 10, F.lit(0.0)
-    ).when((F.col("n") < 5) | (F.col("steps") < 3), F.lit(0.0)).otherwise(
-        F.sqrt(F.greatest(F.col("sum_r2") / F.col("big_t") - m * m, F.lit(1e-20)))
-    )
-    elapsed = (F.col("last.u") - F.col("first.u")) / US
-    mu = F.when(elapsed > 0, F.log(F.col("last.p") / F.col("first.p")) / elapsed).otherwise(F.lit(0.0))
-    g = g.withColumns({"sigma": sigma, "mu": mu})
-    out = f.select("obs_id", "slug", "ts", "secs_left").join(g, "obs_id", "left")
+    out = f.select("obs_id", "slug", "ts", "secs_left", "interval_secs").join(frames, "obs_id", "left")
+    out = out.withColumns({"mu": pick("mu"), "sigma": pick("sigma"), "n": pick("n")})
     z = F.col("mu") * F.sqrt(F.greatest(F.col("secs_left"), F.lit(0.0))) / F.col("sigma")
     p = F.when((F.coalesce(F.col("n"), F.lit(0)) < 2) | (F.coalesce(F.col("sigma"), F.lit(0.0)) == 0), F.lit(0.5)).otherwise(
         clamp(normal_cdf(z), 0.01, 0.99)
@@ -329,10 +295,7 @@ def phase(t_frac):
 
 def tick_features(ticks: DataFrame) -> DataFrame:
     """Momentum over 5-300 s, acceleration and volatility per tick, on one row."""
-    mom = tk.momentum(ticks)
-    acc = tk.acceleration(ticks).select("seq", "accel")
-    vol = tk.volatility(ticks).select("seq", "vol")
-    return mom.join(acc, "seq").join(vol, "seq")
+    return tk.features(ticks)
 
 
 def book_features(features: DataFrame, ticks: DataFrame, max_age_s: float = 300.0) -> DataFrame:

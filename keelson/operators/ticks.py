@@ -84,103 +84,63 @@ def blocked(ticks: DataFrame, lookback_s: float, block_s: float, key: str = "ass
     return own.unionByName(halo)
 
 
-def _frame(lookback_s: float, key: str = "asset"):
-    """Ticks from exactly ``lookback_s`` seconds before the current tick's time up to that time. Ticks sharing
-    the current time but later in ``seq`` order are inside this range; ``_later`` removes them."""
-    return Window.partitionBy(key, "_blk").orderBy("_us").rangeBetween(-int(lookback_s * US), 0)
-
-
-def _later(col, key: str = "asset"):
-    """Sum of ``col`` over ticks with the same time as the current tick but after it in ``seq`` order."""
-    w = Window.partitionBy(key, "_blk", "_us").orderBy("_ord").rowsBetween(1, Window.unboundedFollowing)
-    return F.coalesce(F.sum(col).over(w), F.lit(0))
-
-
-def _first_in(fr, *cols):
-    """The earliest tick of a frame, as a struct of ``cols`` (deterministic among equal times)."""
-    return F.min(F.struct(F.col("_ord"), *[F.col(c) for c in cols])).over(fr)
-
-
-def with_steps(b: DataFrame) -> DataFrame:
-    """Per-tick step columns from the previous tick: up move, gap in seconds, log return."""
-    dt = (F.col("_us") - F.col("_prev_us")) / US
-    step_dt = F.when(dt > 0, dt)
-    r = F.when(dt > 0, F.log(F.col("price") / F.col("_prev_price")))
-    return b.withColumns({
-        "_up": F.when(F.col("price") > F.col("_prev_price"), 1).otherwise(0),
-        "_dt": step_dt,
-        "_r": r,
-        "_r2": r * r / step_dt,
-        "_has": F.when(step_dt.isNotNull(), 1).otherwise(0),
-    })
-
-
 MOMENTUM_LOOKBACKS = [5, 15, 30, 60, 150, 300]
 
 
-def momentum_score(change, up_share):
-    return F.round(0.65 * F.tanh(500 * change) + 0.35 * (up_share - 0.5), 4)
+def _block_input(b: DataFrame) -> DataFrame:
+    return b.select("asset", "_blk", "seq", "_us", "price", "_prev_price",
+                    F.col("_prev_us").cast("double").alias("_prev_us"), "_idx", "_own")
 
 
 def momentum(ticks: DataFrame, lookbacks: list[int] | None = None, block_s: float = 3600.0) -> DataFrame:
-    """Trailing momentum per tick for each lookback (seconds)."""
+    """Trailing momentum per tick for each lookback (seconds):
+    round(0.65 tanh(500 change) + 0.35 (share of up-steps - 0.5), 4) over [t - L, t]; the last two ticks
+    when the frame holds fewer than two; 0 before the asset's second tick."""
+    from keelson.operators import tick_kernels as kern
+
     lookbacks = lookbacks or MOMENTUM_LOOKBACKS
-    b = with_steps(blocked(ticks, max(lookbacks), block_s)).withColumns({
-        "_later_n": _later(F.lit(1)), "_later_up": _later(F.col("_up")),
-    })
-    cols = {}
-    for lb in lookbacks:
-        fr = _frame(lb)
-        first = _first_in(fr, "price", "_up")
-        n = F.count(F.lit(1)).over(fr) - F.col("_later_n")
-        ups = F.sum("_up").over(fr) - F.col("_later_up") - first["_up"]
-        frame_score = momentum_score(F.col("price") / first["price"] - 1, ups / (n - 1))
-        # Fewer than two ticks in the frame: the last two ticks decide.
-        pair_score = momentum_score(
-            F.col("price") / F.col("_prev_price") - 1, F.when(F.col("price") > F.col("_prev_price"), 1.0).otherwise(0.0)
-        )
-        cols[f"mom_{lb}"] = F.when(F.col("_idx") < 2, F.lit(0.0)).when(n >= 2, frame_score).otherwise(pair_score)
-    return b.withColumns(cols).filter("_own").select("seq", "asset", "tick_ts", *cols.keys())
+    schema = "seq long, " + ", ".join(f"mom_{lb} double" for lb in lookbacks)
+    kernel = kern.momentum_block
+    scores = _block_input(blocked(ticks, max(lookbacks), block_s)).groupBy("asset", "_blk").applyInPandas(
+        lambda pdf: kernel(pdf, lookbacks), schema)
+    rounded = scores.select("seq", *[F.round(f"mom_{lb}", 4).alias(f"mom_{lb}") for lb in lookbacks])
+    return ticks.select("seq", "asset", "tick_ts").join(rounded, "seq")
 
 
 def acceleration(ticks: DataFrame, half_s: int = 30, min_ticks: int = 10, block_s: float = 3600.0) -> DataFrame:
-    """tanh(1000 x (return over the last ``half_s`` seconds - return over the ``half_s`` before))."""
-    b = blocked(ticks, 2 * half_s, block_s).withColumn("_later_n", _later(F.lit(1)))
-    recent = _frame(half_s)
-    earlier = Window.partitionBy("asset", "_blk").orderBy("_us").rangeBetween(-2 * half_s * US, -half_s * US - 1)
-    n_recent = F.count(F.lit(1)).over(recent) - F.col("_later_n")
-    n_early = F.count(F.lit(1)).over(earlier)
-    r_recent = F.col("price") / _first_in(recent, "price")["price"] - 1
-    e_first = _first_in(earlier, "price")["price"]
-    e_last = F.max(F.struct(F.col("_ord"), F.col("price"))).over(earlier)["price"]
-    accel = F.when(
-        (F.col("_idx") < min_ticks) | (n_recent < 2) | (n_early < 2), F.lit(0.0)
-    ).otherwise(F.tanh(1000 * (r_recent - (e_last / e_first - 1))))
-    return b.withColumn("accel", accel).filter("_own").select("seq", "asset", "tick_ts", "accel")
-
-
-def _vol_expr(fr, min_idx=10, min_frame=5, min_steps=3):
-    """Realized volatility of per-second log returns over frame ``fr`` (steps inside the frame only)."""
-    first = _first_in(fr, "_dt", "_r", "_r2", "_has")
-
-    def inner_sum(c):
-        return (F.coalesce(F.sum(c).over(fr), F.lit(0.0)) - _later(F.col(c))
-                - F.coalesce(first[c], F.lit(0.0)))
-
-    steps = F.sum("_has").over(fr) - _later(F.col("_has")) - first["_has"]
-    big_t = inner_sum("_dt")
-    m = inner_sum("_r") / big_t
-    var = inner_sum("_r2") / big_t - m * m
-    n = F.count(F.lit(1)).over(fr) - _later(F.lit(1))
-    return F.when((F.col("_idx") < min_idx) | (n < min_frame) | (steps < min_steps), F.lit(0.0)).otherwise(
-        F.sqrt(F.greatest(var, F.lit(1e-20)))
-    )
+    """tanh(1000 x (return over [t - half_s, t] - return over [t - 2 half_s, t - half_s))); 0 with fewer than
+    ``min_ticks`` ticks so far or fewer than two in either half."""
+    from keelson.operators import tick_kernels as kern
+
+    kernel = kern.acceleration_block
+    acc = _block_input(blocked(ticks, 2 * half_s, block_s)).groupBy("asset", "_blk").applyInPandas(
+        lambda pdf: kernel(pdf, half_s, min_ticks), "seq long, accel double")
+    return ticks.select("seq", "asset", "tick_ts").join(acc, "seq")
 
 
 def volatility(ticks: DataFrame, lookback_s: int = 300, block_s: float = 3600.0) -> DataFrame:
-    """Realized volatility per tick over the trailing ``lookback_s`` seconds."""
-    b = with_steps(blocked(ticks, lookback_s, block_s))
-    return b.withColumn("vol", _vol_expr(_frame(lookback_s))).filter("_own").select("seq", "asset", "tick_ts", "vol")
+    """Realized volatility of per-second log returns over the trailing ``lookback_s`` seconds."""
+    from keelson.operators import tick_kernels as kern
+
+    kernel = kern.volatility_block
+    vol = _block_input(blocked(ticks, lookback_s, block_s)).groupBy("asset", "_blk").applyInPandas(
+        lambda pdf: kernel(pdf, lookback_s), "seq long, vol double")
+    return ticks.select("seq", "asset", "tick_ts").join(vol, "seq")
+
+
+def features(ticks: DataFrame, lookbacks: list[int] | None = None, vol_lookback: int = 300, half_s: int = 30,
+             min_ticks: int = 10, block_s: float = 3600.0) -> DataFrame:
+    """Momentum, acceleration and volatility per tick from one blocked pass over the ticks."""
+    from keelson.operators import tick_kernels as kern
+
+    lookbacks = lookbacks or MOMENTUM_LOOKBACKS
+    reach = max(max(lookbacks), vol_lookback, 2 * half_s)
+    schema = "seq long, " + ", ".join(f"mom_{lb} double" for lb in lookbacks) + ", accel double, vol double"
+    kernel = kern.features_block
+    out = _block_input(blocked(ticks, reach, block_s)).groupBy("asset", "_blk").applyInPandas(
+        lambda pdf: kernel(pdf, lookbacks, vol_lookback, half_s, min_ticks), schema)
+    out = out.select("seq", *[F.round(f"mom_{lb}", 4).alias(f"mom_{lb}") for lb in lookbacks], "accel", "vol")
+    return ticks.select("seq", "asset", "tick_ts").join(out, "seq")
 
 
 def in_market_windows(ticks: DataFrame, markets: DataFrame, bucket_s: int = 300) -> DataFrame:
