@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from keelson.functions import running
 from keelson.functions.scan import ordered_fold
 from keelson.operators import ledger as lg
 
@@ -98,49 +99,52 @@ def settled_results(parsed: DataFrame) -> DataFrame:
     return lg.live(parsed).filter((F.col("action") == "SETTLE") & F.col("pnl").isNotNull())
 
 
+DAY_S = 86400.0
+
+
+def _day_block(ts_col: str = "timestamp"):
+    return F.floor(F.col(ts_col) / DAY_S)
+
+
 def loss_streaks(parsed: DataFrame) -> DataFrame:
-    """Consecutive losses (break-even counts) and consecutive same-side losses with their summed profit."""
-    r = settled_results(parsed)
-    w = Window.partitionBy("account").orderBy("timestamp", "id")
-    run = w.rowsBetween(Window.unboundedPreceding, 0)
-    # Break-even counts as a loss for the loss streak but resets the same-side streak.
-    r = r.withColumns({"_loss": F.col("pnl") <= 0, "_side_loss": F.col("pnl") < 0})
-    prev_side = F.lag("side").over(w)
-    prev_side_loss = F.lag("_side_loss").over(w)
-    continues = F.col("_side_loss") & F.coalesce(prev_side_loss, F.lit(False)) & F.coalesce(
-        prev_side.eqNullSafe(F.col("side")), F.lit(False)
-    )
-    r = r.withColumns({
-        "_win_run": F.sum(F.when(~F.col("_loss"), 1).otherwise(0)).over(run),
-        "_side_run": F.sum(F.when(continues, 0).otherwise(1)).over(run),
-    })
-    wr = Window.partitionBy("account", "_win_run").orderBy("timestamp", "id").rowsBetween(Window.unboundedPreceding, 0)
-    sr = Window.partitionBy("account", "_side_run").orderBy("timestamp", "id").rowsBetween(Window.unboundedPreceding, 0)
-    return r.select(
+    """Consecutive losses (break-even counts) and consecutive same-side losses with their summed profit,
+    after each settled result of an account, in (timestamp, id) order."""
+    keys, order = ["account"], ["timestamp", "id"]
+    r = settled_results(parsed).withColumns({"_loss": F.col("pnl") <= 0, "_side_loss": F.col("pnl") < 0})
+    s = running.sequence(r, keys, order, _day_block(), sums={"pnl": F.col("pnl")}, carry=["side", "_side_loss"])
+    # A same-side streak continues when this and the previous result are losses on the same side;
+    # break-even resets it.
+    continues = F.col("_side_loss") & F.coalesce(F.col("_prev._side_loss"), F.lit(False)) & F.coalesce(
+        F.col("_prev.side").eqNullSafe(F.col("side")), F.lit(False))
+    s = running.running_max(s, keys, order, F.when(~F.col("_loss"), F.col("_gidx")), "_last_win")
+    s = running.running_max(s, keys, order, F.when(~continues, F.col("_gidx")), "_run_start")
+    s = running.value_at(s, keys, F.col("_run_start") - 1, "run_pnl", "_pnl_before")
+    return s.select(
         "id", "account",
-        F.sum(F.when(F.col("_loss"), 1).otherwise(0)).over(wr).cast("int").alias("loss_streak"),
-        F.when(F.col("_side_loss"), F.count(F.lit(1)).over(sr)).otherwise(0).cast("int").alias("side_streak"),
-        F.when(F.col("_side_loss"), F.sum("pnl").over(sr)).otherwise(0.0).alias("side_streak_pnl"),
+        F.when(F.col("_loss"), F.col("_gidx") - F.coalesce(F.col("_last_win"), F.lit(0))).otherwise(0).cast("int")
+        .alias("loss_streak"),
+        F.when(F.col("_side_loss"), F.col("_gidx") - F.col("_run_start") + 1).otherwise(0).cast("int").alias("side_streak"),
+        F.when(F.col("_side_loss"), F.col("run_pnl") - F.coalesce(F.col("_pnl_before"), F.lit(0.0))).otherwise(0.0)
+        .alias("side_streak_pnl"),
     )
 
 
 def equity_curve(parsed: DataFrame, start_bankroll: float = 20.0, recent: int = 20, halt_below: float = 0.50) -> DataFrame:
+    """Running profit, bankroll, peak, drawdown, win rate, recent wins and the halt flag per account."""
+    keys, order = ["account"], ["timestamp", "id"]
     r = settled_results(parsed)
-    w = Window.partitionBy("account").orderBy("timestamp", "id")
-    run = w.rowsBetween(Window.unboundedPreceding, 0)
-    cum = F.sum("pnl").over(run)
-    r = r.withColumns({"cum_pnl": cum, "bankroll": start_bankroll + cum})
-    peak = F.greatest(F.lit(start_bankroll), F.max("bankroll").over(run))
-    return r.select(
-        "id", "account", "cum_pnl", "bankroll", peak.alias("peak"),
-    ).join(r.select(
-        "id",
-        F.avg((F.col("pnl") > 0).cast("double")).over(run).alias("win_rate"),
-        F.sum((F.col("pnl") > 0).cast("int")).over(w.rowsBetween(1 - recent, 0)).cast("int").alias("recent_wins"),
-    ), "id").select(
-        "id", "account", "cum_pnl", "bankroll", "peak",
-        (100 * (F.col("peak") - F.col("bankroll")) / F.col("peak")).alias("drawdown_pct"),
-        "win_rate", "recent_wins", (F.col("bankroll") < halt_below).alias("halted"),
+    s = running.sequence(r, keys, order, _day_block(),
+                         sums={"pnl": F.col("pnl"), "wins": (F.col("pnl") > 0).cast("long")})
+    s = running.running_max(s, keys, order, F.col("run_pnl"), "_max_cum")
+    s = running.value_at(s, keys, F.col("_gidx") - recent, "run_wins", "_wins_before")
+    bankroll = start_bankroll + F.col("run_pnl")
+    peak = F.greatest(F.lit(start_bankroll), start_bankroll + F.col("_max_cum"))
+    return s.select(
+        "id", "account", F.col("run_pnl").alias("cum_pnl"), bankroll.alias("bankroll"), peak.alias("peak"),
+        (100 * (peak - bankroll) / peak).alias("drawdown_pct"),
+        (F.col("run_wins") / F.col("_gidx")).alias("win_rate"),
+        (F.col("run_wins") - F.coalesce(F.col("_wins_before"), F.lit(0))).cast("int").alias("recent_wins"),
+        (bankroll < halt_below).alias("halted"),
     )
 
 
@@ -148,8 +152,8 @@ def bootstrap_drawdown(parsed: DataFrame, resamples: int = 500, max_draws: int =
                        quantile_index: int = 475, target: float = 0.5) -> DataFrame:
     """95th-percentile maximum drawdown from hash-seeded bootstrap resamples of each account's returns."""
     rets = lg.live_closed(parsed).filter(F.col("profit_pct").isNotNull())
-    w = Window.partitionBy("account").orderBy("id")
-    numbered = rets.select("account", (F.row_number().over(w) - 1).alias("idx"), F.col("profit_pct").alias("ret"))
+    seq = running.sequence(rets, ["account"], ["id"], F.floor(F.col("id") / 1_000_000))
+    numbered = seq.select("account", (F.col("_gidx") - 1).alias("idx"), F.col("profit_pct").alias("ret"))
     counts = numbered.groupBy("account").agg(F.count(F.lit(1)).alias("n"))
     draws = counts.select(
         "account", "n", F.explode(F.sequence(F.lit(0), F.lit(resamples - 1))).alias("b")
@@ -176,8 +180,8 @@ def bootstrap_drawdown(parsed: DataFrame, resamples: int = 500, max_draws: int =
 def balance_events(readings: DataFrame, parsed: DataFrame, rise: float = 0.10, fall: float = 0.10,
                    settle_window_s: float = 120.0) -> DataFrame:
     """Classify changes between consecutive positive cash readings as PAYOUT, DEPOSIT or TRADE."""
-    w = Window.partitionBy("account").orderBy("timestamp", "id")
-    r = readings.withColumn("_prev", F.lag("cash").over(w)).filter((F.col("cash") > 0) & (F.col("_prev") > 0))
+    r = running.sequence(readings, ["account"], ["timestamp", "id"], _day_block(), carry=["cash"])
+    r = r.withColumn("_prev", F.col("_prev.cash")).filter((F.col("cash") > 0) & (F.col("_prev") > 0))
     r = r.withColumn("change", F.col("cash") - F.col("_prev"))
     settles = parsed.filter(F.col("action") == "SETTLE")
     # Range join on time: settlements are copied into the neighbouring buckets so each reading needs only

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from keelson.functions import running
 from keelson.functions.text import slugify
 
 PERCENTILES = [50, 95, 99]
@@ -102,27 +103,30 @@ def gate_funnel(skips: DataFrame) -> DataFrame:
     return r.groupBy(gate_key(F.col("reason")).alias("gate_key")).agg(F.count(F.lit(1)).cast("bigint").alias("blocked"))
 
 
-def collapse_repeats(lines: DataFrame, gap_s: float = 5.0) -> DataFrame:
+def collapse_repeats(lines: DataFrame, gap_s: float = 5.0, block_s: float = 3600.0) -> DataFrame:
     """Merge adjacent equal (level, msg) lines of a source less than ``gap_s`` apart into one entry.
 
-    A new entry starts where the line differs from the previous one or the gap is too long; a running sum
-    of those starts numbers the entries, so no line is compared with anything but its predecessor.
+    A new entry starts where a line differs from the previous line of its source or comes too late; a
+    running count of those starts numbers the entries. Both the previous line and the running count are
+    carried across hourly blocks, so a chatty source is not gathered in one task.
     """
-    w = Window.partitionBy("source").orderBy("timestamp", "id")
-    prev_same = (
-        (F.lag("level").over(w).eqNullSafe(F.col("level")))
-        & (F.lag("msg").over(w).eqNullSafe(F.col("msg")))
-        & ((F.col("timestamp") - F.lag("timestamp").over(w)) < gap_s)
+    keys, order = ["source"], ["timestamp", "id"]
+    block = F.floor(F.col("timestamp") / block_s)
+    s = running.sequence(lines, keys, order, block, carry=["level", "msg", "timestamp"])
+    same = (
+        F.col("_prev.level").eqNullSafe(F.col("level")) & F.col("_prev.msg").eqNullSafe(F.col("msg"))
+        & ((F.col("timestamp") - F.col("_prev.timestamp")) < gap_s)
     )
-    starts = lines.withColumn("_start", F.when(F.coalesce(prev_same, F.lit(False)), 0).otherwise(1))
-    runs = starts.withColumn("_run", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return runs.groupBy("source", "_run").agg(
-        F.min_by("id", F.struct("timestamp", "id")).alias("first_id"),
-        F.min_by("level", F.struct("timestamp", "id")).alias("level"),
-        F.min_by("msg", F.struct("timestamp", "id")).alias("msg"),
+    starts = s.select(*lines.columns, F.when(F.coalesce(same, F.lit(False)), 0).otherwise(1).alias("_start"))
+    runs = running.sequence(starts, keys, order, block, sums={"entry": F.col("_start")})
+    first = F.struct("timestamp", "id")
+    return runs.groupBy("source", "run_entry").agg(
+        F.min_by("id", first).alias("first_id"),
+        F.min_by("level", first).alias("level"),
+        F.min_by("msg", first).alias("msg"),
         F.count(F.lit(1)).cast("bigint").alias("repeats"),
         F.max("timestamp").alias("last_ts"),
-    ).drop("_run")
+    ).drop("run_entry")
 
 
 def failure_class(error) -> F.Column:
