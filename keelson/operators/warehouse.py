@@ -75,14 +75,21 @@ def quarantine(raw: DataFrame) -> DataFrame:
 
 
 def mark_duplicates(clean: DataFrame, key: str = "order_id", order: str = "seq") -> DataFrame:
-    """Flag every valid row but the earliest per ``key`` as a duplicate (one shuffle on ``key``)."""
-    w = Window.partitionBy(key).orderBy(F.col(order).asc())
-    return clean.withColumn("is_duplicate", F.row_number().over(w) > 1)
+    """Flag every valid row but the earliest per ``key`` as a duplicate.
+
+    The earliest arrival per key is a partial aggregate (one row per key leaves each map task), joined back
+    on the key, so a key repeated many times is never sorted in a single task.
+    """
+    first = clean.groupBy(key).agg(F.min(order).alias("_first"))
+    return clean.join(first, key).withColumn("is_duplicate", F.col(order) != F.col("_first")).drop("_first")
 
 
 def dedup_first(clean: DataFrame, key: str = "order_id", order: str = "seq") -> DataFrame:
-    """The first valid row per ``key`` in arrival order."""
-    return mark_duplicates(clean, key, order).filter(~F.col("is_duplicate")).drop("is_duplicate")
+    """The first valid row per ``key`` in arrival order (a partial ``min_by`` per key)."""
+    others = [c for c in clean.columns if c != key]
+    return clean.groupBy(key).agg(F.min_by(F.struct(*others), F.col(order)).alias("_r")).select(
+        key, *[F.col(f"_r.{c}").alias(c) for c in others]
+    ).select(*clean.columns)
 
 
 def date_key(col) -> F.Column:

@@ -73,16 +73,19 @@ def kelly_budget(spark, folder):
 
 def _open_cost(spark, folder) -> DataFrame:
     """Desk-wide open cost after each fill: running sum of the change in each position's cost."""
-    fills = _events(spark, folder, "fill")
-    inv = rk.inventory(fills).join(fills.select("id", "timestamp"), "id")
     from pyspark.sql import Window
 
+    from keelson.functions import running
+
+    fills = _events(spark, folder, "fill")
+    inv = rk.inventory(fills).join(fills.select("id", "timestamp"), "id")
     w = Window.partitionBy("account", "slug", "side").orderBy("timestamp", "id")
-    delta = inv.withColumn("_d", F.col("cost") - F.coalesce(F.lag("cost").over(w), F.lit(0.0)))
-    # One running total over the desk's fills; fills are few per second, so this global order is small.
-    total = Window.orderBy("timestamp", "id").rowsBetween(Window.unboundedPreceding, 0)
-    return delta.select((F.col("timestamp") * 1_000_000).cast("bigint").alias("_ou"),
-                        F.sum("_d").over(total).alias("open_cost"))
+    delta = inv.withColumns({"_d": F.col("cost") - F.coalesce(F.lag("cost").over(w), F.lit(0.0)), "_desk": F.lit(1)})
+    # The desk-wide running total is carried across hourly blocks instead of one global ordering.
+    total = running.sequence(delta, ["_desk"], ["timestamp", "id"], F.floor(F.col("timestamp") / 3600),
+                             sums={"cost": F.col("_d")})
+    return total.select((F.col("timestamp") * 1_000_000).cast("bigint").alias("_ou"),
+                        F.col("run_cost").alias("open_cost"))
 
 
 def exposure_sizing(spark, folder):
@@ -159,13 +162,18 @@ def blended_signal(spark, folder, recent: int = 30, cooldown_s: float = 60.0):
     s = bf.join(drift, "obs_id", "left")
     p_comp = 0.5 + 0.2 * F.tanh(3 * F.col("raw_score"))
     p = F.when(F.abs(F.col("p_drift") - 0.5) > 0.02, F.col("p_drift")).otherwise(p_comp)
-    parsed = trading.parsed_ledger(spark, folder)
-    from pyspark.sql import Window
+    from keelson.functions import running
 
-    w = Window.orderBy("timestamp", "id")
-    res = rk.settled_results(parsed).select(
+    parsed = trading.parsed_ledger(spark, folder)
+    # Desk-wide win rate over the last ``recent`` results: running win counts carried across daily blocks and
+    # the count ``recent`` positions back looked up by position.
+    res = running.sequence(rk.settled_results(parsed).withColumn("_desk", F.lit(1)), ["_desk"], ["timestamp", "id"],
+                           F.floor(F.col("timestamp") / 86400), sums={"wins": (F.col("pnl") > 0).cast("long")})
+    res = running.value_at(res, ["_desk"], F.col("_gidx") - recent, "run_wins", "_before")
+    res = res.select(
         F.lit(1).alias("_key"), (F.col("timestamp") * 1_000_000).cast("bigint").alias("_ru"),
-        F.avg((F.col("pnl") > 0).cast("double")).over(w.rowsBetween(1 - recent, 0)).alias("win_rate"),
+        ((F.col("run_wins") - F.coalesce(F.col("_before"), F.lit(0)))
+         / F.least(F.col("_gidx"), F.lit(recent))).alias("win_rate"),
         (F.col("pnl") <= 0).alias("last_loss"),
     )
     s = s.withColumns({"p_base": p, "_key": F.lit(1), "_u": F.unix_micros("ts")})
