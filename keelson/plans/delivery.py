@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from keelson.operators import delivery as dl
 from keelson.operators import quality as dq
-from keelson.session import run_folder
+from keelson.session import run_folder, work_root
 from keelson.sources.store import read_if_exists
 from keelson.sources.tables import read_table
 
@@ -92,47 +92,90 @@ def run_quality_suite(spark: SparkSession, folder: str, out_dir: str | None = No
 
 @dataclass
 class MergeResult:
-    snapshot: str
+    version: int
     rejected_null_keys: int
+    rewritten_dates: int
 
 
-def _current_snapshot(spark: SparkSession, root: str) -> str | None:
+MANIFEST_SCHEMA = "business_date date, version int, base string, path string"
+
+
+def _current(spark: SparkSession, root: str):
     pointer = read_if_exists(spark, os.path.join(root, "_current"))
     if pointer is None:
         return None
     row = pointer.orderBy(F.col("version").desc()).first()
-    return None if row is None else row["path"]
+    return row
+
+
+def read_curated(spark: SparkSession, root: str) -> DataFrame | None:
+    """The current curated table: each date's partition from the version that last rewrote it."""
+    cur = _current(spark, root)
+    if cur is None:
+        return None
+    manifest = spark.read.parquet(cur["manifest"]).collect()
+    if not manifest:
+        return None
+    by_base: dict[str, list[str]] = {}
+    for m in manifest:
+        by_base.setdefault(m["base"], []).append(m["path"])
+    parts = [spark.read.option("basePath", base).parquet(*paths) for base, paths in sorted(by_base.items())]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select(*dl.MERGE_COLUMNS)
 
 
 def merge_order_detail(events: DataFrame, root: str, last_refresh) -> MergeResult:
-    """Upsert status events into the curated table under ``root``.
+    """Upsert status events into the curated table under ``root``, newer-wins, never deleting.
 
-    Each run writes a complete new snapshot (partitioned by ``business_date`` and sorted by market, carrier
-    and store inside files) and only then appends a pointer row naming it, so readers never see a partial
-    table, a row whose date changed leaves its old partition, and a failed run leaves the previous snapshot
-    current. The rule is newer-wins, so repeating a merge changes nothing.
+    Copy-on-write per partition: only the business dates that receive a candidate, or that hold a row a
+    candidate replaces, are rewritten into a new version folder (sorted by market, carrier and store inside
+    files); a new manifest maps every date to the folder holding it and a pointer row publishes it last.
+    Readers never see a half-written table, a row whose date changed leaves its old partition, a failed run
+    leaves the previous version current, and repeating a merge changes nothing.
     """
     spark = events.sparkSession
-    current = _current_snapshot(spark, root)
-    target = spark.read.parquet(current) if current else None
+    work_root(spark)
+    keys = ["order_id", "work_order_id"]
+    cur = _current(spark, root)
+    version = 1 if cur is None else cur["version"] + 1
     rejected = events.filter(F.col("order_id").isNull() | F.col("work_order_id").isNull()).count()
-    merged = dl.upsert_newer(target, dl.merge_candidates(events, last_refresh))
-    versions = read_if_exists(spark, os.path.join(root, "_current"))
-    version = 1 if versions is None else (versions.agg(F.max("version")).first()[0] or 0) + 1
-    snap = os.path.join(root, f"snapshot={version:06d}")
+    cand = dl.merge_candidates(events, last_refresh).checkpoint(eager=True)
+    old_manifest = [] if cur is None else spark.read.parquet(cur["manifest"]).collect()
+    target = read_curated(spark, root)
+    if target is None:
+        affected = None
+        merged = dl.upsert_newer(None, cand)
+    else:
+        moved_from = target.select(*keys, "business_date").join(cand.select(*keys), keys, "left_semi")
+        touched = cand.select("business_date").union(moved_from.select("business_date")).distinct()
+        # The touched dates are a short list (days, not rows), so it is collected to drive partition pruning.
+        affected = {r["business_date"] for r in touched.collect()}
+        in_scope = target.filter(F.col("business_date").isin(list(affected))) if affected else target.limit(0)
+        merged = dl.upsert_newer(in_scope, cand)
+    base = os.path.join(root, f"version={version:06d}")
     (
         merged.repartition("business_date")
         .sortWithinPartitions("business_date", "market_id", "carrier_id", "store_id")
         .write.mode("errorifexists")
         .partitionBy("business_date")
-        .parquet(snap)
+        .parquet(base)
     )
-    pointer = spark.createDataFrame([(version, snap, rejected)], "version int, path string, rejected_null_keys bigint")
+    written = spark.read.parquet(base).select("business_date").distinct().collect()
+    rows = [(r["business_date"], version, base, os.path.join(base, f"business_date={r['business_date']}"))
+            for r in written]
+    kept = [(m["business_date"], m["version"], m["base"], m["path"]) for m in old_manifest
+            if affected is not None and m["business_date"] not in affected]
+    manifest_path = os.path.join(root, "_manifest", f"version={version:06d}")
+    spark.createDataFrame(kept + rows, MANIFEST_SCHEMA).write.mode("errorifexists").parquet(manifest_path)
+    pointer = spark.createDataFrame([(version, manifest_path, rejected)],
+                                    "version int, manifest string, rejected_null_keys bigint")
     pointer.write.mode("append").parquet(os.path.join(root, "_current"))
-    return MergeResult(snap, rejected)
+    return MergeResult(version, rejected, len(rows))
 
 
 def order_detail_merge(spark: SparkSession, folder: str, last_refresh: str = "1970-01-03 00:00:00") -> DataFrame:
     root = run_folder(spark, "order_detail")
-    result = merge_order_detail(_events(spark, folder), root, last_refresh)
-    return spark.read.parquet(result.snapshot).select(*dl.MERGE_COLUMNS)
+    merge_order_detail(_events(spark, folder), root, last_refresh)
+    return read_curated(spark, root)

@@ -105,20 +105,38 @@ def test_attempt_rollup_text_sorting_and_reasons(spark):
 
 
 def test_merge_is_idempotent_and_moves_changed_dates(spark, scratch_dir):
-    rows = [ev(1, 10, 1, ts=0, day=1), ev(1, 10, 8, ts=5, day=2), ev(2, 20, 1, ts=1), ev(None, 30, 1, ts=2)]
+    rows = [ev(1, 10, 1, ts=0, day=1), ev(1, 10, 8, ts=5, day=2), ev(2, 20, 1, ts=1), ev(None, 30, 1, ts=2),
+            ev(3, 31, 1, ts=1, day=3)]
     df = spark.createDataFrame(rows, EVENTS)
     root = os.path.join(scratch_dir, "detail")
     first = plan.merge_order_detail(df, root, "2025-06-01 00:00:00")
-    second = plan.merge_order_detail(df, root, "2025-06-01 00:00:00")
-    a = sorted(tuple(r) for r in spark.read.parquet(first.snapshot).select(*dl.MERGE_COLUMNS).collect())
-    b = sorted(tuple(r) for r in spark.read.parquet(second.snapshot).select(*dl.MERGE_COLUMNS).collect())
-    assert a == b and len(a) == 2 and first.rejected_null_keys == 1
-    moved = [r for r in a if r[0] == 1][0]
-    assert moved[2] == dt.date(2025, 7, 2)
-    old_day = os.path.join(second.snapshot, "business_date=2025-07-01")
-    assert all(r.order_id != 1 for r in spark.read.parquet(old_day).collect())
-    # An older event arriving later never replaces a newer row.
-    late = spark.createDataFrame([ev(1, 10, 1, ts=3, day=1)], EVENTS)
+    a = sorted(tuple(r) for r in plan.read_curated(spark, root).collect())
+    plan.merge_order_detail(df, root, "2025-06-01 00:00:00")
+    b = sorted(tuple(r) for r in plan.read_curated(spark, root).collect())
+    assert a == b and len(a) == 3 and first.rejected_null_keys == 1
+    assert [r for r in a if r[0] == 1][0][2] == dt.date(2025, 7, 2)
+    # An older event arriving later never replaces a newer row; a newer one moves its row to a new date and
+    # only the dates it touches are rewritten.
+    late = spark.createDataFrame([ev(1, 10, 1, ts=3, day=1), ev(2, 20, 8, ts=9, day=4)], EVENTS)
     third = plan.merge_order_detail(late, root, "2025-06-01 00:00:00")
-    row = [r for r in spark.read.parquet(third.snapshot).collect() if r.order_id == 1][0]
-    assert row.business_date == dt.date(2025, 7, 2)
+    got = {r.order_id: r for r in plan.read_curated(spark, root).collect()}
+    assert got[1].business_date == dt.date(2025, 7, 2)
+    assert got[2].business_date == dt.date(2025, 7, 4) and got[2].delivery_status == "S"
+    assert got[3].business_date == dt.date(2025, 7, 3)
+    # 2025-07-01 (emptied by the move), 07-02 and 07-04 are touched; the emptied date leaves the table.
+    assert len(got) == 3 and third.rewritten_dates == 2
+
+
+def test_merge_in_slices_equals_whole(spark, scratch_dir):
+    rows = [ev(o, o * 10, 8 if t % 2 else 1, ts=t, day=1 + (o + t) % 5) for o in range(1, 6) for t in range(4)]
+    df = spark.createDataFrame(rows, EVENTS)
+    whole = os.path.join(scratch_dir, "whole")
+    plan.merge_order_detail(df, whole, "2025-06-01 00:00:00")
+    sliced = os.path.join(scratch_dir, "sliced")
+    for lo, hi in ((0, 2), (2, 4)):
+        part = df.filter((df.updated_ts >= dt.datetime(2025, 7, 1) + dt.timedelta(hours=lo))
+                         & (df.updated_ts < dt.datetime(2025, 7, 1) + dt.timedelta(hours=hi)))
+        plan.merge_order_detail(part, sliced, "2025-06-01 00:00:00")
+    a = sorted(tuple(r) for r in plan.read_curated(spark, whole).collect())
+    b = sorted(tuple(r) for r in plan.read_curated(spark, sliced).collect())
+    assert a == b
