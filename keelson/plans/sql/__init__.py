@@ -12,7 +12,7 @@ HERE = os.path.dirname(os.path.abspath(__file__))
 
 
 # Statements that others embed as a subquery, by placeholder.
-SHARED = {"{validity}": "retail_row_validity"}
+SHARED = {"{validity}": "retail_row_validity", "{payload}": "ledger_payload_fields"}
 
 
 def load(name: str) -> str:
@@ -39,6 +39,13 @@ REFERENCE = {
     "gate_funnel": "blocked_observations_by_gate",
     "downsampled_history": "evenly_spaced_history",
     "price_snapshot_history": "recent_quote_snapshots",
+    "stock_sector_performance": "sector_returns",
+    "stock_volume_scan": "watchlist_volume_scan",
+    "ledger_recent_page": "newest_ledger_page",
+    "ledger_arbitrage_pnl": "row_arbitrage_profit",
+    "ledger_extreme_trades": "extreme_live_trades",
+    "binary_arbitrage": "two_outcome_arbitrage",
+    "latest_route_alert": "current_route_alerts",
 }
 
 

@@ -1,8 +1,8 @@
 -- Gate-skip events counted by the stable key their free-text reason maps to.
-WITH s AS (
-    SELECT lower(json_extract_string(data, '$.reason')) AS r
-    FROM bot_events
-    WHERE event_type = 'gate_skip' AND json_valid(data) AND json_type(data) = 'OBJECT'
+WITH v AS (
+    SELECT CASE WHEN json_valid(data) THEN data END AS j FROM bot_events WHERE event_type = 'gate_skip'
+), s AS (
+    SELECT lower(json_extract_string(j, '$.reason')) AS r FROM v WHERE json_type(j) = 'OBJECT'
 ), k AS (
     SELECT CASE
         WHEN r LIKE '%conviction too low%' THEN 'gate_conviction_low'

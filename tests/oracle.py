@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "retail_feed", "daily_prices", "companies", "stock_trades", "work_order_events", "delivery_sites",
-    "trade_ledger", "bot_events", "feature_log", "price_ticks", "book_messages", "event_docs",
+    "trade_ledger", "bot_events", "feature_log", "price_ticks", "book_messages", "event_docs", "events",
 ]
 
 
