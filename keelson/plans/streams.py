@@ -162,3 +162,60 @@ def signal_to_settlement(spark: SparkSession, folder: str):
     rk.settlement_pnl(parsed, outcomes).write.mode("overwrite").parquet(stages["settlements"])
     rows = [(name, spark.read.parquet(path).count(), path) for name, path in stages.items()]
     return spark.createDataFrame(rows, "stage string, rows bigint, path string")
+
+
+def _state_stream(spark: SparkSession, frame: DataFrame, job: str) -> DataFrame:
+    out, ck = _dirs(spark, job)
+    q = frame.writeStream.format("parquet").option("path", out).option("checkpointLocation", ck).outputMode(
+        "append").trigger(availableNow=True).start()
+    run_to_end(q)
+    return spark.read.parquet(out)
+
+
+def smoothed_probability(spark: SparkSession, folder: str):
+    """Smoothed probability per market from the feature-log stream, the state kept per market."""
+    from keelson.streaming import stateful
+
+    return _state_stream(spark, stateful.smoothed_stream(_stream(spark, folder, "feature_log")), "smoothed")
+
+
+def position_inventory(spark: SparkSession, folder: str):
+    """Running position per (account, market, side) from the event-log stream of fills."""
+    from keelson.operators import events as ev
+    from keelson.streaming import stateful
+
+    fills = ev.events_of(_stream(spark, folder, "bot_events"), "fill")
+    return _state_stream(spark, stateful.inventory_stream(fills), "inventory")
+
+
+def gate_funnel(spark: SparkSession, folder: str):
+    """Blocked observations per gate key, maintained over the event-log stream."""
+    from keelson.operators import events as ev
+    from keelson.operators import telemetry as tm
+
+    out, ck = _dirs(spark, "gate_funnel")
+    counts = tm.gate_funnel(ev.events_of(_stream(spark, folder, "bot_events"), "gate_skip"))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(os.path.join(out, f"batch={batch_id:012d}"))
+
+    q = counts.writeStream.outputMode("update").foreachBatch(process).option("checkpointLocation", ck).trigger(
+        availableNow=True).start()
+    run_to_end(q)
+    return jobs.current_state(spark, out, ["gate_key"], []).select("gate_key", "blocked")
+
+
+def order_detail_merge(spark: SparkSession, folder: str, last_refresh: str = "1970-01-03 00:00:00"):
+    """The curated merge fed by a stream of status-event files: each micro-batch is merged newer-wins, so
+    replaying a batch after a restart changes nothing."""
+    from keelson.plans import delivery
+
+    root, ck = _dirs(spark, "order_detail_stream")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        delivery.merge_order_detail(batch, root, last_refresh)
+
+    q = _stream(spark, folder, "work_order_events").writeStream.foreachBatch(process).option(
+        "checkpointLocation", ck).trigger(availableNow=True).start()
+    run_to_end(q)
+    return delivery.read_curated(spark, root)
