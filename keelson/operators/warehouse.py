@@ -192,3 +192,27 @@ def monthly_revenue(fact: DataFrame, dim_date_df: DataFrame, dim_product: DataFr
         F.sum("revenue").cast("decimal(18,2)").alias("revenue"),
         F.sum("quantity").cast("bigint").alias("units"),
     ).select("year", "month", "month_name", "category", "revenue", "units")
+
+
+def monthly_revenue_from_orders(kept: DataFrame) -> DataFrame:
+    """Revenue and units per (year, month, category) straight from kept orders, the category being the
+    product dimension's (first seen per SKU).
+
+    Orders are reduced to one partial row per (sku, year, month) carrying the earliest (seq, category)
+    seen; the per-SKU first category comes from those rows, so the feed is scanned once and no dimension
+    table has to be built for the report.
+    """
+    revenue = F.round(F.col("quantity").cast("decimal(18,0)") * F.col("unit_price"), 2).cast("decimal(18,2)")
+    per_sku = kept.groupBy("sku", F.year("order_date").alias("year"), F.month("order_date").alias("month")).agg(
+        F.sum(revenue).alias("_rev"),
+        F.sum("quantity").alias("_units"),
+        F.min(F.struct("seq", "category")).alias("_first"),
+    )
+    category = per_sku.groupBy("sku").agg(F.min("_first").alias("_cat")).select(
+        "sku", F.col("_cat.category").alias("category"))
+    joined = per_sku.join(category, "sku")
+    out = joined.groupBy("year", "month", "category").agg(
+        F.sum("_rev").cast("decimal(18,2)").alias("revenue"), F.sum("_units").cast("bigint").alias("units"))
+    month_name = F.date_format(F.make_date(F.col("year"), F.col("month"), F.lit(1)), "MMMM")
+    return out.select(F.col("year").cast("int"), F.col("month").cast("int"), month_name.alias("month_name"),
+                      "category", "revenue", "units")

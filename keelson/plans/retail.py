@@ -129,11 +129,17 @@ def load_audit_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_revenue_report(spark: SparkSession, folder: str) -> DataFrame:
-    kept = kept_orders(_raw(spark, folder))
-    products = wh.dim_upsert(None, kept, "sku", "product_key", {"product_name": "product_name", "category": "category"})
-    stores = wh.dim_upsert(None, kept.withColumnRenamed("store", "store_name"), "store_name", "store_key")
-    fact = wh.fact_rows(kept, stores, products)
-    return wh.monthly_revenue(fact, wh.dim_date(kept), products)
+    """Monthly revenue by category of the orders a load would keep (the star-schema report, without
+    building the dimensions)."""
+    return wh.monthly_revenue_from_orders(kept_orders(_raw(spark, folder)))
+
+
+def monthly_revenue_from_warehouse(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """The same report over a loaded warehouse: facts joined to the date and product dimensions."""
+    def t(name):
+        return spark.read.parquet(table_dir(warehouse_dir, name))
+
+    return wh.monthly_revenue(t("fact_sales"), t("dim_date"), t("dim_product"))
 
 
 def warehouse_load_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -103,3 +103,13 @@ def test_gate_blocks_publishing(spark, scratch_dir):
     with pytest.raises(retail.RejectRateExceeded):
         retail.load_warehouse(feed(spark), target)
     assert not os.path.exists(os.path.join(target, "fact_sales"))
+
+
+def test_monthly_revenue_from_orders_equals_star_schema_report(spark, data_dir, scratch_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    direct = retail.monthly_revenue_report(spark, folder)
+    target = os.path.join(scratch_dir, "wh")
+    retail.load_warehouse(spark.read.parquet(os.path.join(folder, "retail_feed.parquet")), target)
+    star = retail.monthly_revenue_from_warehouse(spark, target)
+    assert sorted((tuple(r) for r in direct.collect()), key=lambda t: (t[0], t[1], t[3] or "")) == sorted(
+        (tuple(r) for r in star.collect()), key=lambda t: (t[0], t[1], t[3] or ""))
