@@ -154,25 +154,58 @@ def merge_order_detail(events: DataFrame, root: str, last_refresh) -> MergeResul
         affected = {r["business_date"] for r in touched.collect()}
         in_scope = target.filter(F.col("business_date").isin(list(affected))) if affected else target.limit(0)
         merged = dl.upsert_newer(in_scope, cand)
+    written = _write_version(merged, root, version)
+    kept = [(m["business_date"], m["version"], m["base"], m["path"]) for m in old_manifest
+            if affected is not None and m["business_date"] not in affected]
+    _publish(spark, root, version, kept + written, rejected)
+    return MergeResult(version, rejected, len(written))
+
+
+def _write_version(frame: DataFrame, root: str, version: int) -> list[tuple]:
+    """Write ``frame`` partitioned by business date into a new version folder; return its manifest rows."""
+    spark = frame.sparkSession
     base = os.path.join(root, f"version={version:06d}")
+    # Range partitioning over the whole sort key (from a sample of it) splits a date that holds many rows
+    # over several tasks, each writing sorted files into that date's folder.
+    order = ["business_date", "market_id", "carrier_id", "store_id"]
     (
-        merged.repartition("business_date")
-        .sortWithinPartitions("business_date", "market_id", "carrier_id", "store_id")
+        frame.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
         .write.mode("errorifexists")
         .partitionBy("business_date")
         .parquet(base)
     )
+    # One row per date written: a short list (days, not rows).
     written = spark.read.parquet(base).select("business_date").distinct().collect()
-    rows = [(r["business_date"], version, base, os.path.join(base, f"business_date={r['business_date']}"))
+    return [(r["business_date"], version, base, os.path.join(base, f"business_date={r['business_date']}"))
             for r in written]
-    kept = [(m["business_date"], m["version"], m["base"], m["path"]) for m in old_manifest
-            if affected is not None and m["business_date"] not in affected]
+
+
+def _publish(spark: SparkSession, root: str, version: int, manifest_rows: list[tuple], rejected: int) -> None:
+    """Write the manifest of ``version``, then the pointer row that makes it current (the commit point)."""
     manifest_path = os.path.join(root, "_manifest", f"version={version:06d}")
-    spark.createDataFrame(kept + rows, MANIFEST_SCHEMA).write.mode("errorifexists").parquet(manifest_path)
+    spark.createDataFrame(manifest_rows, MANIFEST_SCHEMA).write.mode("errorifexists").parquet(manifest_path)
     pointer = spark.createDataFrame([(version, manifest_path, rejected)],
                                     "version int, manifest string, rejected_null_keys bigint")
     pointer.write.mode("append").parquet(os.path.join(root, "_current"))
-    return MergeResult(version, rejected, len(rows))
+
+
+def compact_order_detail(spark: SparkSession, root: str) -> MergeResult | None:
+    """Rewrite the current curated table into one new version so readers scan a single folder again.
+
+    Merges leave each date in the version that last rewrote it, so after many runs a read unions many
+    folders. Compaction copies every date into one version and publishes it like a merge; the content is
+    unchanged. Earlier version folders stay in place (readers of an older pointer may still use them) and
+    are left to the storage's retention rules; nothing is deleted here.
+    """
+    cur = _current(spark, root)
+    target = read_curated(spark, root)
+    if cur is None or target is None:
+        return None
+    version = cur["version"] + 1
+    written = _write_version(target, root, version)
+    _publish(spark, root, version, written, 0)
+    return MergeResult(version, 0, len(written))
 
 
 def order_detail_merge(spark: SparkSession, folder: str, last_refresh: str = "1970-01-03 00:00:00") -> DataFrame:

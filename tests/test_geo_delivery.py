@@ -140,3 +140,22 @@ def test_merge_in_slices_equals_whole(spark, scratch_dir):
     a = sorted(tuple(r) for r in plan.read_curated(spark, whole).collect())
     b = sorted(tuple(r) for r in plan.read_curated(spark, sliced).collect())
     assert a == b
+
+
+def test_compaction_keeps_content_and_reads_one_version(spark, scratch_dir):
+    rows = [ev(o, o * 10, 8 if t % 2 else 1, ts=t, day=1 + (o + t) % 5) for o in range(1, 6) for t in range(4)]
+    df = spark.createDataFrame(rows, EVENTS)
+    root = os.path.join(scratch_dir, "compacted")
+    for lo, hi in ((0, 1), (1, 2), (2, 4)):
+        part = df.filter((df.updated_ts >= dt.datetime(2025, 7, 1) + dt.timedelta(hours=lo))
+                         & (df.updated_ts < dt.datetime(2025, 7, 1) + dt.timedelta(hours=hi)))
+        plan.merge_order_detail(part, root, "2025-06-01 00:00:00")
+    before = sorted(tuple(r) for r in plan.read_curated(spark, root).collect())
+    result = plan.compact_order_detail(spark, root)
+    after = sorted(tuple(r) for r in plan.read_curated(spark, root).collect())
+    assert before == after and result.version == 4
+    manifest = spark.read.parquet(plan._current(spark, root)["manifest"]).collect()
+    assert {m["version"] for m in manifest} == {4} and result.rewritten_dates == len(manifest)
+    # A merge after compaction still sees every row.
+    plan.merge_order_detail(df, root, "2025-06-01 00:00:00")
+    assert sorted(tuple(r) for r in plan.read_curated(spark, root).collect()) == after
