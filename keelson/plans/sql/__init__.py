@@ -12,7 +12,12 @@ HERE = os.path.dirname(os.path.abspath(__file__))
 
 
 # Statements that others embed as a subquery, by placeholder.
-SHARED = {"{validity}": "retail_row_validity", "{payload}": "ledger_payload_fields"}
+SHARED = {
+    "{validity}": "retail_row_validity",
+    "{payload}": "ledger_payload_fields",
+    "{kept}": "kept_retail_orders",
+    "{events}": "event_payloads",
+}
 
 
 def load(name: str) -> str:
@@ -46,6 +51,14 @@ REFERENCE = {
     "ledger_extreme_trades": "extreme_live_trades",
     "binary_arbitrage": "two_outcome_arbitrage",
     "latest_route_alert": "current_route_alerts",
+    "retail_dim_date": "order_calendar",
+    "retail_dim_product": "first_seen_products",
+    "retail_monthly_revenue": "monthly_category_revenue",
+    "ledger_totals": "ledger_action_totals",
+    "stock_moving_averages": "trailing_close_averages",
+    "latency_percentiles": "recent_latency_percentiles",
+    "ledger_pnl_summary": "account_settled_pnl",
+    "collapsed_log": "collapsed_log_lines",
 }
 
 

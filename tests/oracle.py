@@ -44,4 +44,11 @@ def assert_same(spark_rows, duck, label: str = "") -> None:
     a, b = normalized(spark_rows), normalized(duck)
     assert len(a) == len(b), f"{label}: {len(a)} rows from Spark, {len(b)} from the reference"
     for x, y in zip(a, b):
-        assert x == y, f"{label}: {x} != {y}"
+        assert len(x) == len(y) and all(_close(u, v) for u, v in zip(x, y)), f"{label}: {x} != {y}"
+
+
+def _close(u, v) -> bool:
+    """Equal, with floats allowed to differ in the last places from a different summation order."""
+    if isinstance(u, float) and isinstance(v, float):
+        return math.isclose(u, v, rel_tol=1e-9, abs_tol=2e-6)
+    return u == v
