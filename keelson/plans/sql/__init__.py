@@ -59,6 +59,10 @@ REFERENCE = {
     "latency_percentiles": "recent_latency_percentiles",
     "ledger_pnl_summary": "account_settled_pnl",
     "collapsed_log": "collapsed_log_lines",
+    "ledger_win_loss_profile": "live_closed_profile",
+    "ledger_conviction_bins": "conviction_bin_performance",
+    "ledger_entry_prices": "entry_price_by_outcome",
+    "redemption_backlog": "unredeemed_value",
 }
 
 
