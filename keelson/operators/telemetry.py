@@ -43,7 +43,7 @@ def latency_percentiles_approx(samples: DataFrame, accuracy: int = 10000) -> Dat
 
 def fill_slippage(fills: DataFrame) -> DataFrame:
     """Slippage % per side: count, mean and the signed value of largest magnitude (earliest on ties)."""
-    s = fills.filter(F.col("expected") > 0).withColumn(
+    s = fills.filter(F.col("action").isin("BUY", "SELL") & (F.col("expected") > 0)).withColumn(
         "slip", 100 * (F.col("actual") - F.col("expected")) / F.col("expected")
     ).filter(F.col("slip").isNotNull())
     worst_key = F.struct(F.abs("slip").alias("a"), (-F.col("timestamp")).alias("t"), (-F.col("id")).alias("i"))

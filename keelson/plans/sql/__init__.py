@@ -63,6 +63,10 @@ REFERENCE = {
     "ledger_conviction_bins": "conviction_bin_performance",
     "ledger_entry_prices": "entry_price_by_outcome",
     "redemption_backlog": "unredeemed_value",
+    "fill_slippage": "fill_slippage_by_side",
+    "equity_curve": "settled_equity_curve",
+    "ledger_first_vs_last": "first_and_last_trades",
+    "ledger_exit_kpis": "exit_cut_kpis",
 }
 
 

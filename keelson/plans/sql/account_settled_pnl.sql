@@ -1,7 +1,8 @@
 -- Live SELL and SETTLE profit summed per (account, market, side), then bets, wins and losses per account.
 WITH p AS (
     -- A non-NULL action means the payload is an object, so its pnl can be read from it directly.
-    SELECT account, market, side, try_cast(trim(json_extract_string(extra, '$.pnl')) AS DOUBLE) AS pnl
+    SELECT account, market, side, try_cast(trim(CASE WHEN action IS NOT NULL THEN json_extract_string(extra, '$.pnl') END) AS DOUBLE)
+           AS pnl
     FROM ({payload}) x
     WHERE dry_run = 0 AND action IN ('SELL', 'SETTLE')
 ), g AS (
