@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm import packing, token_files
+from keelson.llm import decontamination, packing, secret_scan, token_files
 from keelson.session import run_folder
 
 
@@ -30,3 +30,25 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pack the corpus into sequences of power-of-two length and report each piece with a checksum of its ids."""
     packed = packing.pack(table(spark, folder, "documents"), run_folder(spark, "packed"), tokenizer_file("word_bpe_49k.json"))
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, its words that repeat ten words of a benchmark item, and the items they come from."""
+    found = decontamination.find_benchmark_text(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, how many credentials of each certain kind it holds, and where all reported parts stand."""
+    found = secret_scan.find_secrets(table(spark, folder, "documents"))
+
+    def count(kind: str):
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def places(spans):
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    certain = F.filter("spans", lambda span: span["kind"].isin(*secret_scan.CERTAIN))
+    return found.select("doc_id", *map(count, secret_scan.CERTAIN), F.sha2(places(certain), 256).alias("base_sha256"),
+                        places(F.col("spans")).alias("spans"))
