@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm import decontamination, packing, secret_scan, token_files
+from keelson.llm import decontamination, packing, quality_rules, rule_ensemble, secret_scan, text_statistics, token_files
 from keelson.session import run_folder
 
 
@@ -52,3 +52,23 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     certain = F.filter("spans", lambda span: span["kind"].isin(*secret_scan.CERTAIN))
     return found.select("doc_id", *map(count, secret_scan.CERTAIN), F.sha2(places(certain), 256).alias("base_sha256"),
                         places(F.col("spans")).alias("spans"))
+
+
+def _remainder(parts: int):
+    return F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), F.lit(parts))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document by a rule ensemble fitted on labels; a quarter of the documents is held out for measuring."""
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    model = rule_ensemble.fit_rules(rule_ensemble.training_documents(docs, labels, _remainder(4) != 2))
+    scored = rule_ensemble.score_documents(docs.select("doc_id", "text"), model)
+    return scored.select("doc_id", (_remainder(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge every document by fixed rules and by cutoffs that are proven to reject few good documents."""
+    counted = text_statistics.add_text_statistics(table(spark, folder, "documents").select("doc_id", "lang", "text")).drop("text")
+    counted.write.parquet(out := run_folder(spark, "text-statistics"))  # read twice below, and small
+    judged = quality_rules.judge(spark.read.parquet(out), table(spark, folder, "labels"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
