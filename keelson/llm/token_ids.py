@@ -33,7 +33,9 @@ class TokenEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.keeps_space = self.ids("a b") != self.ids("a  b")
+        self.lowers = self.ids("A") == self.ids("a")
         self.mark = self.ids(" " + MARK)
+        self.points = {point: _packed(self.ids(point)) for point in ".,"}
         self.words: dict[str, bytes] = {}
 
     @property
@@ -46,7 +48,10 @@ class TokenEncoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; a null text counts as empty."""
         find = WORDS[self.keeps_space].findall
-        split = [None if OTHER_SPACE.search(text or "") else find(text or "") for text in texts]
+        texts = [text or "" for text in texts]
+        if self.lowers:  # the same ids, and fewer different words; bytes.lower() changes A-Z only
+            texts = [text.encode().lower().decode() for text in texts]
+        split = [None if OTHER_SPACE.search(text) else find(text) for text in texts]
         if len(self.words) > REMEMBERED_WORDS:
             self.words = {}
         self._learn({word for words in split if words for word in words}.difference(self.words))
@@ -55,8 +60,10 @@ class TokenEncoder:
                 for text, words in zip(texts, split)]
 
     def _learn(self, words: set[str]) -> None:
+        """Remember words not met before. One that ends in a letter and a full stop or comma takes the ids of both parts."""
+        pointed = {word for word in words if word[-1] in self.points and word[-2:-1].isalpha()}
         together = []
-        for word in words:
+        for word in (words - pointed) | {word[:-1] for word in pointed}.difference(self.words):
             if MARK in word or self.keeps_space and not ONE_SPACE.match(word):
                 self.words[word] = _packed(self.ids(word))
             else:
@@ -71,6 +78,8 @@ class TokenEncoder:
             for word, end in zip(some, ends.tolist(), strict=True):
                 self.words[word] = packed[4 * start:4 * (end - len(self.mark))]
                 start = end
+        for word in pointed:
+            self.words[word] = self.words[word[:-1]] + self.points[word[-1]]
 
 
 def _packed(ids: list[int]) -> bytes:
