@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm import decontamination, packing, quality_rules, rule_ensemble, secret_scan, text_statistics, token_files
+from keelson.llm import decontamination, packing, quality_rules, repeated_text, rule_ensemble, secret_scan, text_statistics, token_files
 from keelson.session import run_folder
 
 
@@ -72,3 +72,11 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     counted.write.parquet(out := run_folder(spark, "text-statistics"))  # read twice below, and small
     judged = quality_rules.judge(spark.read.parquet(out), table(spark, folder, "labels"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def text_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, what stays when every 400-byte string that also starts elsewhere is removed."""
+    cut = repeated_text.remove_repeated_text(table(spark, folder, "documents"))
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return cut.select("doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.octet_length("kept")).alias("n_removed"),
+                      F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
