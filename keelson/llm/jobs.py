@@ -7,7 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm import decontamination, packing, quality_rules, repeated_text, rule_ensemble, secret_scan, text_statistics, token_files
+from keelson.llm import (
+    decontamination,
+    near_duplicates,
+    packing,
+    quality_rules,
+    repeated_text,
+    rule_ensemble,
+    secret_scan,
+    subword_model,
+    text_statistics,
+    token_files,
+    token_totals,
+)
 from keelson.session import run_folder
 
 
@@ -80,3 +92,24 @@ def text_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return cut.select("doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.octet_length("kept")).alias("n_removed"),
                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with a subword model and a word model, both learned from four fifths of the documents."""
+    return subword_model.score_texts(table(spark, folder, "documents"), _remainder(5) == 1, tokenizer_file("piece_bpe_32k.model"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document the smallest doc_id among its near duplicates, its own where it has none, and their number."""
+    groups = near_duplicates.group_near_duplicates(table(spark, folder, "documents"))
+    sizes = groups.groupBy("group").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
+    return groups.join(sizes, "group").select("doc_id", "class_id", "class_size")
+
+
+def source_token_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Token totals of the corpus by source, language and tokenizer, from a batch of inserts that is sent twice."""
+    counted = token_totals.count_tokens(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), "byte_bpe_50k")
+    out = run_folder(spark, "token-totals")
+    for _ in range(2):  # as after a failure; the second time nothing is counted
+        token_totals.apply_changes(counted.withColumn("change", F.lit("insert")), out, "documents")
+    return token_totals.read_totals(spark, out)
