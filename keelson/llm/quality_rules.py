@@ -17,6 +17,9 @@ from keelson.llm.text_statistics import ratios
 #: Cutoffs tried for every statistic, rising.
 CUTOFFS = (0.01, 0.02, 0.03, 0.05, 0.075, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5, 0.65, 0.8, 1.0, 1.5, 2.0)
 
+#: Strata whose cutoffs are sent to every task; more are joined by a shuffle.
+BROADCAST_STRATA = 10_000
+
 
 def binomial_tail(successes: Column, trials: Column, rate: float) -> Column:
     """P(X <= successes) for X ~ Binomial(trials, rate), exact, summed from logarithms of the terms.
@@ -76,7 +79,9 @@ def judge(counted: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataF
     known = labels.groupBy("doc_id").agg(F.min("quality").alias("low"), F.max("quality").alias("high")).where("low = high")
     labelled = (rated.where(~F.col("base_failed")).select("doc_id", "_stratum", "_levels").join(known, "doc_id")
                 .select(F.col("_stratum").alias("stratum"), (F.col("low") == 1).alias("good"), F.col("_levels").alias("levels")))
-    cuts = choose_cutoffs(labelled).select(F.col("stratum").alias("_stratum"), F.col("cuts").alias("_cuts"))
+    cuts = choose_cutoffs(labelled).select(F.col("stratum").alias("_stratum"), F.col("cuts").alias("_cuts")).checkpoint()
+    if cuts.count() <= BROADCAST_STRATA:  # else a language that holds most documents would meet in one task
+        cuts = F.broadcast(cuts)
     over = F.exists(F.arrays_zip("_levels", "_cuts"), lambda x: F.coalesce(x["_levels"] >= x["_cuts"], F.lit(False)))
     return (rated.join(cuts, "_stratum", "left")
             .withColumn("kept", ~F.col("base_failed") & ~F.coalesce(over, F.lit(False))).drop("_stratum", "_levels", "_cuts"))

@@ -52,26 +52,35 @@ class SubwordModel:
             elif piece not in ("<unk>", "<s>", "</s>"):
                 self.pieces[piece] = log
         self.longest = max(map(len, self.pieces), default=1)
+        self.characters: dict[str, float] = {}
         self.known: dict[bytes, float] = {}
+        self.often: dict[bytes, float] = {}
+
+    def words(self, words: list[bytes]) -> float:
+        """Log probability of words one after the other."""
+        often, known = self.often, self.known
+        return math.fsum([often.get(word) or known.get(word) or self.word(word) for word in words])
 
     def word(self, word: bytes) -> float:
         """Log probability of a word: as a frequent one, or spelled in pieces."""
-        if (found := self.known.get(word)) is None:
-            if len(self.known) > HELD_WORDS:
-                self.known = {}
-            found = self.spelling + self.spell(SPACE + word.decode()) + self.stop
-            if word in self.frequent:
-                whole = math.log(self.frequent[word]) - self.tokens
-                found = max(found, whole) + math.log1p(math.exp(-abs(found - whole)))
-            self.known[word] = found
+        found = self.spelling + self.spell(SPACE + word.decode()) + self.stop
+        if word in self.frequent:
+            whole = math.log(self.frequent[word]) - self.tokens
+            found = self.often[word] = max(found, whole) + math.log1p(math.exp(-abs(found - whole)))
+            return found
+        if len(self.known) > HELD_WORDS:
+            self.known.clear()
+        self.known[word] = found
         return found
 
     def spell(self, text: str) -> float:
         """Log of the summed probabilities of all ways to cut ``text`` into pieces."""
         get, longest, log, exp = self.pieces.get, self.longest, math.log, math.exp
-        reached = [0.0]
+        reached, characters = [0.0], self.characters
         for end in range(1, len(text) + 1):
-            ways = [reached[-1] + sum([self.bytes[b] for b in text[end - 1].encode()])]
+            if (spelled := characters.get(text[end - 1])) is None:
+                spelled = characters[text[end - 1]] = sum([self.bytes[b] for b in text[end - 1].encode()])
+            ways = [reached[-1] + spelled]
             for start in range(max(0, end - longest), end):
                 if (piece := get(text[start:end])) is not None:
                     ways.append(reached[start] + piece)
@@ -184,7 +193,7 @@ def score_texts(docs: DataFrame, held_out: Column, vocabulary: str, sent_words:
                     found = lower_words(text.as_py())
                     sums = [logs[word] for word in found if word in logs]
                     rows.append((len(found) + 1, len(sums) + (texts > 0), math.fsum(sums) + end,
-                                 (math.fsum(map(model.word, found)) + model.end) / math.log(10), [word for word in found if word not in logs]))
+                                 (model.words(found) + model.end) / math.log(10), [word for word in found if word not in logs]))
                 types = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary())]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("held_out"), *(pa.array(x, t) for x, t in zip(zip(*rows), types))],
                                                  ["doc_id", "held_out", "n_tokens", "n_often", "often", "score", "others"])
