@@ -81,8 +81,10 @@ def pairs_within(
 ) -> DataFrame:
     """All (point, site) pairs sharing ``keys`` whose distance is at most the site's radius.
 
-    ``radius_miles`` is evaluated on ``sites`` (a literal or a site column). Adds ``miles``.
+    ``radius_miles`` is evaluated on ``sites`` (a literal or a site column). Adds ``miles``. Cells are widened until a
+    whole number of them goes round the globe, so that neighbours across longitude 180 meet.
     """
+    cell_deg = 360.0 / max(1, math.floor(360.0 / cell_deg))
     p = point_cells(points, point_lat, point_lon, cell_deg)
     s = reach_cells(sites.withColumn("_radius", radius_miles), site_lat, site_lon, F.col("_radius"), cell_deg)
     joined = p.join(s, keys + ["_cy", "_cx"])

@@ -50,10 +50,12 @@ def parse_multi_date(col: Column) -> Column:
 
 
 def parse_money(col: Column, scale: int = 2) -> Column:
-    """Parse a price with an optional leading ``$``: a finite decimal rounded half-up to ``scale`` places."""
+    """Parse a price with an optional leading ``$``: a finite decimal rounded half-up to ``scale`` places.
+
+    A price too large for 18 digits is NULL, as any other text that is no price."""
     s = strip_all(F.regexp_replace(strip_all(col), r"^\$", ""))
     exact = s.try_cast("decimal(38,10)")
-    return F.round(exact, scale).cast(f"decimal(18,{scale})")
+    return F.round(exact, scale).try_cast(f"decimal(18,{scale})")
 
 
 def slugify(col: Column, max_len: int = 30) -> Column:

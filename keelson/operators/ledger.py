@@ -386,7 +386,7 @@ def cohorts(pairs: DataFrame) -> DataFrame:
     )
 
 
-def recommendations(pairs: DataFrame, top: int = 5) -> DataFrame:
+def recommendations(pairs: DataFrame) -> DataFrame:
     """Buckets to trade (positive edge, ranked by edge with full and half Kelly) and to avoid, plus a
     comparison of trades whose bucket Kelly is positive against the rest."""
     edge = calibration_edge(pairs).select("bucket_lo", "trades", "win_rate", "avg_price", "edge", "total_pnl")
@@ -397,7 +397,7 @@ def recommendations(pairs: DataFrame, top: int = 5) -> DataFrame:
     w = Window.partitionBy("list").orderBy(
         F.when(F.col("list") == "trade", -F.col("edge")).otherwise(F.col("edge")), F.col("bucket_lo")
     )
-    ranked = b.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= top).select(
+    ranked = b.withColumn("rank", F.row_number().over(w)).select(
         "list", F.col("rank").cast("int"), "bucket_lo", "trades", "win_rate", "avg_price", "edge",
         F.greatest(F.col("kelly"), F.lit(0.0)).alias("kelly"),
         (F.greatest(F.col("kelly"), F.lit(0.0)) / 2).alias("half_kelly"),

@@ -143,7 +143,7 @@ def binary_arbitrage(docs: DataFrame, as_of=None, fee_points: float = WINNER_FEE
         secs_to_expiry(parse_ts(F.col("m.endDate")), F.col("_as_of")).alias("secs_to_expiry"),
     )
     out = out.withColumn("gap", 100 * (1 - F.col("cost"))).withColumn("net", F.col("gap") - fee_points)
-    out = out.withColumn("roi", F.col("net") / F.col("cost")).withColumn("tradeable", F.col("net") > 0)
+    out = out.withColumn("roi", F.try_divide("net", "cost")).withColumn("tradeable", F.col("net") > 0)
     return out.select("event_id", "market_id", "cost", "gap", "net", "roi", "tradeable", "secs_to_expiry")
 
 
@@ -178,7 +178,7 @@ def multi_outcome_arbitrage(docs: DataFrame, fee_points: float = WINNER_FEE_POIN
         "first_end",
     ).filter(F.col("yes_sum") < 1)
     out = out.withColumn("gap", 100 * (1 - F.col("yes_sum"))).withColumn("net", F.col("gap") - fee_points)
-    return out.withColumn("roi", F.col("net") / F.col("yes_sum"))
+    return out.withColumn("roi", F.try_divide("net", "yes_sum"))
 
 
 MULTI_COLUMNS = ["event_id", "legs", "yes_sum", "gap", "net", "roi", "min_liquidity", "total_volume", "first_end"]
@@ -346,7 +346,7 @@ def pair_quotes(tops: DataFrame, catalog_df: DataFrame) -> DataFrame:
         F.last(F.when(~is_up, quote), ignorenulls=True).over(w).alias("d"),
     ).filter(F.col("u").isNotNull() & F.col("d").isNotNull())
     # Near-identical mids mean the DOWN book mirrors UP; use the complement.
-    d_mid = F.when(F.abs(F.col("u.mid") - F.col("d.mid")) < 1e-9, 1 - F.col("u.mid")).otherwise(F.col("d.mid"))
+    d_mid = F.when((F.abs(F.col("u.mid") - F.col("d.mid")) < 0.005) & F.col("u.mid").between(0.05, 0.95), 1 - F.col("u.mid")).otherwise(F.col("d.mid"))
     total_ask = F.col("u.best_ask") + F.col("d.best_ask")
     mids = F.col("u.mid") + d_mid
     return q.select(

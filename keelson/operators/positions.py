@@ -66,12 +66,12 @@ def position_path(m: DataFrame, lag_from_s: int = 15, lag_to_s: int = 30) -> Dat
     opposed = F.col("p_side") < 0.5
     p = m.withColumns({"bid_pnl": bid_pnl, "_opp": opposed, "_u": F.unix_micros("ts")})
     p = p.withColumn("_run", F.sum(F.when(F.col("_opp"), 0).otherwise(1)).over(run))
-    start = F.min("_u").over(Window.partitionBy(*keys, "_run"))
+    start = F.min(F.when(F.col("_opp"), F.col("_u"))).over(Window.partitionBy(*keys, "_run"))
     lagged = Window.partitionBy(*keys).orderBy("_u").rangeBetween(-lag_to_s * US, -lag_from_s * US)
     return p.select(
         *keys, "obs_id", "ts", "secs_left", "bid", "p_side", "shares", "cost", "bid_pnl",
         F.max("bid_pnl").over(run).alias("peak_pnl"),
-        F.when(F.col("_opp"), (F.col("_u") - F.when(F.col("_opp"), start)) / US).otherwise(F.lit(0.0)).alias(
+        F.when(F.col("_opp"), (F.col("_u") - start) / US).otherwise(F.lit(0.0)).alias(
             "opposed_secs"),
         F.coalesce(F.last("mark_to_cost", ignorenulls=True).over(lagged), F.lit(-1.0)).alias("lagged_mark_to_cost"),
         "mark_to_cost", "unrealized",
@@ -81,13 +81,13 @@ def position_path(m: DataFrame, lag_from_s: int = 15, lag_to_s: int = 30) -> Dat
 def exit_flags(path: DataFrame, features: DataFrame, lock_secs: float = 30.0, stale_ms: float = 1500.0,
                quote_age_ms: DataFrame | None = None) -> DataFrame:
     """Hold-to-settle exit policy per mark: LOCK near the end, TAKE_PROFIT when profitable with a near-
-    certain bid or a recent confident model flip, otherwise HOLD; stale quotes block an exit."""
+    certain bid or when the model confidently favours the other side in the market's last 90 seconds, otherwise
+    HOLD; stale quotes block an exit."""
     conv = sg.conviction(sg.regime(features)).select("obs_id", "conviction", "signal_side")
     p = path.join(conv, "obs_id", "left")
     keys = ["account", "slug", "side"]
     flipped = (F.col("signal_side") != F.col("side")) & (F.col("signal_side") != "NONE") & (F.col("conviction") >= 0.15)
-    w90 = Window.partitionBy(*keys).orderBy(F.unix_micros("ts")).rangeBetween(-90 * US, 0)
-    p = p.withColumn("_flip90", F.max(flipped.cast("int")).over(w90) == 1)
+    p = p.withColumn("_flip90", F.coalesce(flipped & (F.col("secs_left") <= 90), F.lit(False)))
     age = F.lit(0.0) if quote_age_ms is None else F.col("quote_age_ms")
     profitable = F.col("bid_pnl") > 0
     flag = (

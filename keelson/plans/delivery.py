@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -162,9 +163,11 @@ def merge_order_detail(events: DataFrame, root: str, last_refresh) -> MergeResul
 
 
 def _write_version(frame: DataFrame, root: str, version: int) -> list[tuple]:
-    """Write ``frame`` partitioned by business date into a new version folder; return its manifest rows."""
+    """Write ``frame`` partitioned by business date into a new version folder; return its manifest rows.
+
+    The folder's name is new for every attempt, so what a stopped run left behind is in nobody's way."""
     spark = frame.sparkSession
-    base = os.path.join(root, f"version={version:06d}")
+    base = os.path.join(root, f"version={version:06d}-{uuid.uuid4().hex}")
     # Range partitioning over the whole sort key (from a sample of it) splits a date that holds many rows
     # over several tasks, each writing sorted files into that date's folder.
     order = ["business_date", "market_id", "carrier_id", "store_id"]
@@ -183,7 +186,7 @@ def _write_version(frame: DataFrame, root: str, version: int) -> list[tuple]:
 
 def _publish(spark: SparkSession, root: str, version: int, manifest_rows: list[tuple], rejected: int) -> None:
     """Write the manifest of ``version``, then the pointer row that makes it current (the commit point)."""
-    manifest_path = os.path.join(root, "_manifest", f"version={version:06d}")
+    manifest_path = os.path.join(root, "_manifest", f"version={version:06d}-{uuid.uuid4().hex}")
     spark.createDataFrame(manifest_rows, MANIFEST_SCHEMA).write.mode("errorifexists").parquet(manifest_path)
     pointer = spark.createDataFrame([(version, manifest_path, rejected)],
                                     "version int, manifest string, rejected_null_keys bigint")
