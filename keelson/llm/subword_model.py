@@ -13,21 +13,25 @@ from __future__ import annotations
 
 import functools
 import math
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keelson.llm.token_ids import slices
 from keelson.session import run_folder
 
 #: Most frequent words that every task gets (about 50 MB in each Python worker).
 SENT_WORDS = 200_000
-#: Distinct words that a task gathers before it passes them on, and word scores that a worker remembers.
+#: Word scores that a worker remembers.
 HELD_WORDS = 500_000
+#: Characters of a word above which it is spelled by itself.
+LONG_WORD = 60
+ODD = np.uint64(0x9E3779B97F4A7C15)
 SPACE = "▁"
 
 
@@ -52,65 +56,107 @@ class SubwordModel:
             elif piece not in ("<unk>", "<s>", "</s>"):
                 self.pieces[piece] = log
         self.longest = max(map(len, self.pieces), default=1)
-        self.characters: dict[str, float] = {}
+        self.by_size = [self._lookup(size) for size in range(1, self.longest + 1)]
         self.known: dict[bytes, float] = {}
-        self.often: dict[bytes, float] = {}
-
-    def words(self, words: list[bytes]) -> float:
-        """Log probability of words one after the other."""
-        often, known = self.often, self.known
-        return math.fsum([often.get(word) or known.get(word) or self.word(word) for word in words])
-
-    def word(self, word: bytes) -> float:
-        """Log probability of a word: as a frequent one, or spelled in pieces."""
-        found = self.spelling + self.spell(SPACE + word.decode()) + self.stop
-        if word in self.frequent:
-            whole = math.log(self.frequent[word]) - self.tokens
-            found = self.often[word] = max(found, whole) + math.log1p(math.exp(-abs(found - whole)))
-            return found
+
+    def _lookup(self, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Pieces of one size: which starts of a hash occur, the sorted hashes and their logs."""
+        pieces = [piece for piece in self.pieces if len(piece) == size]
+        characters = np.frombuffer("".join(pieces).encode("utf-32-le"), np.uint32).reshape(-1, size)
+        hashes = np.zeros(len(pieces), np.uint64)
+        for column in characters.T:
+            hashes = (hashes + column + np.uint64(1)) * ODD
+        order, starts = np.argsort(hashes), np.zeros(1 << 16, bool)
+        starts[hashes >> np.uint64(48)] = True
+        return starts, hashes[order], np.array([self.pieces[piece] for piece in pieces])[order]
+
+    def words(self, words: list[bytes]) -> np.ndarray:
+        """Log probability of each word: as a frequent one, or spelled in pieces."""
         if len(self.known) > HELD_WORDS:
             self.known.clear()
-        self.known[word] = found
-        return found
+        new = [word for word in words if word not in self.known]
+        for at in range(0, len(new), 10_000):
+            some = new[at:at + 10_000]
+            found = self.spell_all([SPACE + word.decode() for word in some]) + self.spelling + self.stop
+            counts = np.array([self.frequent.get(word, 0) for word in some])
+            whole = np.log(counts, out=np.full(len(some), -np.inf), where=counts > 0) - self.tokens
+            self.known.update(zip(some, np.logaddexp(found, whole).tolist()))
+        return np.array([self.known[word] for word in words])
 
     def spell(self, text: str) -> float:
         """Log of the summed probabilities of all ways to cut ``text`` into pieces."""
-        get, longest, log, exp = self.pieces.get, self.longest, math.log, math.exp
-        reached, characters = [0.0], self.characters
+        reached = [0.0]
         for end in range(1, len(text) + 1):
-            if (spelled := characters.get(text[end - 1])) is None:
-                spelled = characters[text[end - 1]] = sum([self.bytes[b] for b in text[end - 1].encode()])
-            ways = [reached[-1] + spelled]
-            for start in range(max(0, end - longest), end):
-                if (piece := get(text[start:end])) is not None:
+            ways = [reached[-1] + sum([self.bytes[b] for b in text[end - 1].encode()])]
+            for start in range(max(0, end - self.longest), end):
+                if (piece := self.pieces.get(text[start:end])) is not None:
                     ways.append(reached[start] + piece)
             best = max(ways)
-            reached.append(best + log(sum([exp(way - best) for way in ways])) if len(ways) > 1 else best)
+            reached.append(best + math.log(sum([math.exp(way - best) for way in ways])))
         return reached[-1]
 
-
-def lower_words(text: str | None) -> list[bytes]:
-    """Words between ASCII white space, with A-Z lowered."""
-    return (text or "").encode().lower().split()
+    def spell_all(self, texts: list[str]) -> np.ndarray:
+        """``spell`` for each of many texts, none of them empty: all words take a step at a time. The few long ones, which
+        would need as many steps for themselves alone, are spelled one by one."""
+        sizes = np.array([len(text) for text in texts])
+        result = np.zeros(len(texts))
+        for i in np.flatnonzero(sizes > LONG_WORD):
+            result[i] = self.spell(texts[i])
+        order = np.flatnonzero(sizes <= LONG_WORD)
+        order = order[np.argsort(-sizes[order], kind="stable")]
+        if not len(order):
+            return result
+        sizes, joined = sizes[order], "".join([texts[i] for i in order])
+        starts = np.cumsum(sizes) - sizes
+        ways = self._pieces_at(joined, np.repeat(starts + sizes, sizes) - np.arange(len(joined)))
+        reached, left = [np.zeros(len(order))], len(order)
+        for end in range(1, sizes[0] + 1):
+            at = starts[:left] + end
+            cuts = np.array([reached[end - size][:left] + ways[size - 1][at - size] for size in range(1, min(end, self.longest) + 1)])
+            best = cuts.max(axis=0)
+            reached.append(best + np.log(np.exp(cuts - best).sum(axis=0)))
+            longer = int(np.searchsorted(-sizes, -end))
+            result[order[longer:left]] = reached[end][longer:]
+            left = longer
+        return result
+
+    def _pieces_at(self, text: str, rest: np.ndarray) -> np.ndarray:
+        """By size and start, the log probability of the piece there; single characters can be spelled in bytes as well.
+        ``rest`` has the number of characters from each start to the end of its word."""
+        encoded = np.frombuffer(text.encode(), np.uint8)
+        ways = np.full((self.longest, len(text)), -np.inf)
+        ways[0] = np.add.reduceat(np.array(self.bytes)[encoded], np.flatnonzero(encoded & 0xC0 != 0x80))
+        characters = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        at, hashes = np.arange(len(text)), np.zeros(len(text), np.uint64)
+        for size, (occurs, keys, logs) in enumerate(self.by_size, 1):
+            fits = rest[at] >= size
+            at = at[fits]
+            hashes = (hashes[fits] + characters[at + size - 1] + np.uint64(1)) * ODD
+            maybe = np.flatnonzero(occurs[hashes >> np.uint64(48)])
+            if len(maybe):
+                found = np.minimum(np.searchsorted(keys, hashes[maybe]), len(keys) - 1)
+                same = keys[found] == hashes[maybe]
+                there = at[maybe[same]]
+                ways[size - 1, there] = np.logaddexp(ways[size - 1, there], logs[found[same]])
+        return ways
+
+
+def lower_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words between ASCII white space, with A-Z lowered, and for each the position of its text."""
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    words, owners = lists.flatten(), pc.list_parent_indices(lists)
+    real = pc.not_equal(words, "")  # there are empty ones at white space that starts or ends a text
+    return words.filter(real).cast(pa.binary()), owners.filter(real).to_numpy()
 
 
 def count_words(docs: DataFrame) -> DataFrame:
     """``word`` (binary) and ``n``: occurrences in all texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def counted() -> Iterator[pa.RecordBatch]:
-            words = list(held)
-            for at in range(0, len(words), 50_000):
-                some = words[at:at + 50_000]
-                yield pa.RecordBatch.from_arrays([pa.array(some, pa.binary()), pa.array([held[word] for word in some], pa.int64())], ["word", "n"])
-
-        held: Counter[bytes] = Counter()
         for batch in batches:
-            for text in batch.column("text"):
-                held.update(lower_words(text.as_py()))
-                if len(held) > HELD_WORDS:
-                    yield from counted()
-                    held = Counter()
-        yield from counted()
+            texts = batch.column("text")
+            for first, last in slices(texts.to_pylist(), 30_000_000):
+                found = lower_words(texts[first:last])[0].value_counts()
+                yield pa.RecordBatch.from_arrays(found.flatten(), ["word", "n"])
 
     return docs.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -154,9 +200,8 @@ def frequent_words(words: DataFrame, most: int = SENT_WORDS) -> tuple[dict[bytes
 
 
 @functools.lru_cache(maxsize=1)
-def _sent(shared: Broadcast) -> tuple[SubwordModel, dict[bytes, float]]:
-    model = SubwordModel(*shared.value)
-    return model, {word: math.log10(n + 0.5) for word, n in model.frequent.items()}
+def _sent(shared: Broadcast) -> SubwordModel:
+    return SubwordModel(*shared.value)
 
 
 def score_texts(docs: DataFrame, held_out: Column, vocabulary: str, sent_words: int = SENT_WORDS) -> DataFrame:
@@ -183,25 +228,33 @@ def score_texts(docs: DataFrame, held_out: Column, vocabulary: str, sent_words:
     shared = spark.sparkContext.broadcast((pieces, counts, spelled, often, tokens, texts))
     end = math.log10(texts + 0.5)
 
+    def score(texts_: pa.Array, model: SubwordModel) -> list[pa.Array]:
+        found, owner = lower_words(texts_)
+        found = found.dictionary_encode()
+        distinct, which, n = found.dictionary.to_pylist(), found.indices.to_numpy(), len(texts_)
+        counts = np.array([model.frequent.get(word, 0) for word in distinct], np.int64)
+        known = counts[which] > 0
+        sums = np.bincount(owner, model.words(distinct)[which], n)
+        base = np.bincount(owner[known], np.log10(counts + 0.5)[which[known]], n)
+        pairs, times = np.unique(owner[~known] * len(distinct) + which[~known], return_counts=True)
+        text, word = np.divmod(pairs, max(len(distinct), 1))
+        others = pa.StructArray.from_arrays([found.dictionary.take(pa.array(word)), pa.array(times, pa.int64())], ["word", "times"])
+        return [pa.array(np.bincount(owner, minlength=n) + 1), pa.array(np.bincount(owner[known], minlength=n) + (texts > 0)), pa.array(base + end),
+                pa.array((sums + model.end) / math.log(10)), pa.ListArray.from_arrays(np.searchsorted(text, np.arange(n + 1)).astype(np.int32), others)]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, logs = _sent(shared)
+        model = _sent(shared)
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
-                rows = []
-                for text in part.column("text"):
-                    found = lower_words(text.as_py())
-                    sums = [logs[word] for word in found if word in logs]
-                    rows.append((len(found) + 1, len(sums) + (texts > 0), math.fsum(sums) + end,
-                                 (model.words(found) + model.end) / math.log(10), [word for word in found if word not in logs]))
-                types = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary())]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("held_out"), *(pa.array(x, t) for x, t in zip(zip(*rows), types))],
+            for first, last in slices(batch.column("text").to_pylist()):
+                part = batch.slice(first, last - first)
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("held_out"), *score(part.column("text"), model)],
                                                  ["doc_id", "held_out", "n_tokens", "n_often", "often", "score", "others"])
 
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, held_out boolean, n_tokens long, n_often long, often double, score double, others array<binary>"
+    schema = (f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, held_out boolean, n_tokens long, n_often long, often double, score double, "
+              "others array<struct<word: binary, times: long>>")
     docs.mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(f"{folder}/texts")
     scored = spark.read.parquet(f"{folder}/texts")
-    others = scored.select("row", F.explode("others").alias("word")).groupBy("row", "word").agg(F.count("*").alias("times"))
+    others = scored.select("row", F.inline("others"))
     rare = words.where(F.col("n") < least)
     looked_up = others.join(rare, "word", "left").groupBy("row").agg(
         F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("n_rare"),
