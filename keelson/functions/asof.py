@@ -1,9 +1,8 @@
-"""As-of join: attach to each left row the latest right row of the same key at or before its time.
+"""As-of join: attach to each left row the latest right row of the same key at or before its time, however old.
 
-Both sides are unioned and sorted once per (key, time block); the right side is carried forward with
-``last(ignorenulls=True)``. Right rows are also copied into the next block for ``max_age_s`` so a left row
-near a block start still sees them, which bounds every task to one block of one key and never multiplies
-rows. Right rows older than ``max_age_s`` are treated as stale and not attached.
+Both sides are sorted together per (key, time block), and the right side is carried forward with
+``last(ignorenulls=True)``. Each block starts with the last right row of the blocks before it, which comes from a summary
+of one row per (key, block). So no task sorts more than one block of one key, and rows are never multiplied.
 """
 
 from __future__ import annotations
@@ -21,17 +20,14 @@ def asof_join(
     left_us: str,
     right_us: str,
     right_cols: list[str],
-    max_age_s: float,
-    block_s: float = 3600.0,
+    block_s: float = 300.0,
     name: str = "_asof",
 ) -> DataFrame:
     """Left rows with a struct column ``name`` holding the latest right row (fields ``right_cols`` and
-    ``_us``), or NULL when none is at most ``max_age_s`` old."""
-    if block_s < max_age_s:
-        raise ValueError("block_s must be at least max_age_s")
+    ``_us``), or NULL when there is none. Of right rows at the same time, the one with the greatest values counts."""
     block_us = int(block_s * US)
     r_struct = F.struct(*[F.col(c) for c in right_cols], F.col(right_us).alias("_us"))
-    r = right.select(*keys, F.col(right_us).alias("_t"), r_struct.alias("_r"), F.lit(1).alias("_side"))
+    r = right.select(*keys, F.col(right_us).alias("_t"), r_struct.alias("_r"), F.lit(1).alias("_side")).filter("_t is not null")
     lcols = [c for c in left.columns]
     l_struct = F.struct(*[F.col(c) for c in lcols])
     l_ = left.select(*[F.col(k).alias(k) for k in keys], F.col(left_us).alias("_t"),
@@ -39,9 +35,12 @@ def asof_join(
                      l_struct.alias("_l"))
     r = r.withColumn("_l", F.lit(None).cast(l_.schema["_l"].dataType))
     u = r.unionByName(l_).withColumn("_blk", F.floor(F.col("_t") / block_us))
-    halo = u.filter((F.col("_side") == 1) & (F.col("_t") >= (F.col("_blk") + 1) * block_us - int(max_age_s * US)))
-    u = u.unionByName(halo.withColumn("_blk", F.col("_blk") + 1))
-    w = Window.partitionBy(*keys, "_blk").orderBy("_t", "_side").rowsBetween(Window.unboundedPreceding, 0)
+    last = F.max(F.when(F.col("_side") == 1, F.struct("_t", "_r")))
+    blocks = u.groupBy(*keys, "_blk").agg(last.alias("_last"), F.max("_side").alias("_most"))
+    before = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    seeds = blocks.withColumn("_r", F.last("_last", ignorenulls=True).over(before)["_r"]).filter("_most = 2 and _r is not null")
+    seeds = seeds.select(*keys, "_blk", (F.col("_blk") * block_us - 1).alias("_t"), "_r", F.lit(1).alias("_side"))
+    u = u.unionByName(seeds, allowMissingColumns=True)
+    w = Window.partitionBy(*keys, "_blk").orderBy("_t", "_side", "_r").rowsBetween(Window.unboundedPreceding, 0)
     carried = u.withColumn("_c", F.last("_r", ignorenulls=True).over(w)).filter(F.col("_side") == 2)
-    fresh = F.when(F.col("_t") - F.col("_c._us") <= int(max_age_s * US), F.col("_c"))
-    return carried.select(*[F.col(f"_l.{c}").alias(c) for c in lcols], fresh.alias(name))
+    return carried.select(*[F.col(f"_l.{c}").alias(c) for c in lcols], F.col("_c").alias(name))

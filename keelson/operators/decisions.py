@@ -127,7 +127,7 @@ POLICY_CONFIG = {
 
 
 def policy_screen(decisions: DataFrame, streaks: DataFrame, wallet: DataFrame | None = None,
-                  cfg: dict | None = None, max_age_s: float = 3600.0) -> DataFrame:
+                  cfg: dict | None = None) -> DataFrame:
     """Second screen on gate-passing observations: after a run of same-side losses require higher
     conviction and wallet agreement; then conviction floor, direction, chop, divergence, drag, expected
     value, price chasing and a late-market floor. ``streaks`` is ``loss_streaks`` joined with result times
@@ -136,7 +136,7 @@ def policy_screen(decisions: DataFrame, streaks: DataFrame, wallet: DataFrame |
     d = decisions.withColumns({"_key": F.lit(1), "_u": F.unix_micros("ts")})
     s = streaks.select(F.lit(1).alias("_key"), (F.col("timestamp") * 1_000_000).cast("bigint").alias("_su"),
                        F.col("side").alias("streak_side"), "side_streak")
-    j = asof_join(d, s, ["_key"], "_u", "_su", ["streak_side", "side_streak"], max_age_s, name="_st")
+    j = asof_join(d, s, ["_key"], "_u", "_su", ["streak_side", "side_streak"], name="_st")
     if wallet is not None:
         j = j.join(wallet.select(F.col("slug"), F.col("obs_id"), F.col("direction").alias("wallet_dir")),
                    ["slug", "obs_id"], "left")
@@ -172,7 +172,7 @@ def policy_screen(decisions: DataFrame, streaks: DataFrame, wallet: DataFrame |
 
 
 def kelly_budget(signals: DataFrame, balances: DataFrame, max_bet: float = 25.0, max_share: float = 0.25,
-                 min_bet: float = 1.01, max_age_s: float = 3600.0) -> DataFrame:
+                 min_bet: float = 1.01) -> DataFrame:
     """Stake per signal from quarter Kelly on the latest desk bankroll, capped and damped for drag.
 
     ``signals`` needs signal_side, conviction, p_raw, up/down bid and ask; ``balances`` the cash readings.
@@ -180,7 +180,7 @@ def kelly_budget(signals: DataFrame, balances: DataFrame, max_bet: float = 25.0,
     s = signals.withColumns({"_key": F.lit(1), "_u": F.unix_micros("ts")})
     b = balances.select(F.lit(1).alias("_key"), (F.col("timestamp") * 1_000_000).cast("bigint").alias("_bu"),
                         F.col("cash").alias("bankroll"))
-    j = asof_join(s, b, ["_key"], "_u", "_bu", ["bankroll"], max_age_s, name="_b")
+    j = asof_join(s, b, ["_key"], "_u", "_bu", ["bankroll"], name="_b")
     side = F.col("signal_side")
     ask = F.when(side == "UP", F.col("up_ask")).otherwise(F.col("down_ask"))
     cost = ask / (1 - sg.taker_fee(ask) / ask)
@@ -199,15 +199,15 @@ def kelly_budget(signals: DataFrame, balances: DataFrame, max_bet: float = 25.0,
 
 
 def exposure_sizing(budgets: DataFrame, open_cost: DataFrame, streaks: DataFrame, quality: DataFrame,
-                    max_open_share: float = 0.40, max_age_s: float = 3600.0) -> DataFrame:
+                    max_open_share: float = 0.40) -> DataFrame:
     """Cap each stake by 40% of bankroll less open cost, scale by the loss streak, halve it between 01:00
     and 03:00 New York after 2 losses in the last 4 results, and again when quote quality is below 0.5."""
     b = budgets.withColumns({"_key": F.lit(1), "_u": F.unix_micros("ts")})
     oc = open_cost.select(F.lit(1).alias("_key"), "_ou", "open_cost")
-    j = asof_join(b, oc, ["_key"], "_u", "_ou", ["open_cost"], max_age_s, name="_oc")
+    j = asof_join(b, oc, ["_key"], "_u", "_ou", ["open_cost"], name="_oc")
     st = streaks.select(F.lit(1).alias("_key"), (F.col("timestamp") * 1_000_000).cast("bigint").alias("_su"),
                         "loss_streak", "recent_losses")
-    j = asof_join(j, st, ["_key"], "_u", "_su", ["loss_streak", "recent_losses"], max_age_s, name="_ls")
+    j = asof_join(j, st, ["_key"], "_u", "_su", ["loss_streak", "recent_losses"], name="_ls")
     j = j.join(quality.select("obs_id", F.col("score").alias("quality")), "obs_id", "left")
     room = F.greatest(F.lit(0.0), max_open_share * F.col("bankroll") - F.coalesce(F.col("_oc.open_cost"), F.lit(0.0)))
     ls = F.coalesce(F.col("_ls.loss_streak"), F.lit(0))

@@ -28,7 +28,7 @@ def quotes_by_side(features: DataFrame) -> DataFrame:
                                       (F.col("bid") + F.col("ask")) / 2).otherwise(F.coalesce("bid", "ask")))
 
 
-def marks(inventory: DataFrame, fills: DataFrame, features: DataFrame, max_age_s: float = 3600.0) -> DataFrame:
+def marks(inventory: DataFrame, fills: DataFrame, features: DataFrame) -> DataFrame:
     """Every open position valued at every quote of its market.
 
     Quotes meet the positions of their market through an equi join on (slug, side) with the position keys
@@ -39,7 +39,7 @@ def marks(inventory: DataFrame, fills: DataFrame, features: DataFrame, max_age_s
         "_iu", (F.col("timestamp") * US).cast("bigint"))
     keys = inv.select("account", "slug", "side").distinct()
     q = quotes_by_side(features).join(keys, ["slug", "side"]).withColumn("_qu", F.unix_micros("ts"))
-    j = asof_join(q, inv, ["account", "slug", "side"], "_qu", "_iu", ["shares", "cost", "realized"], max_age_s,
+    j = asof_join(q, inv, ["account", "slug", "side"], "_qu", "_iu", ["shares", "cost", "realized"],
                   name="_pos")
     j = j.filter(F.col("_pos.shares") > 0)
     price = F.coalesce(F.when(F.col("bid") > 0, F.col("bid")), F.col("mid"))
@@ -175,7 +175,7 @@ def holdings_reconcile(chain: DataFrame, inventory: DataFrame, size_tol: float =
 
 
 def shortfall_corrections(chain: DataFrame, inventory: DataFrame, fills: DataFrame, tol: float = 0.5,
-                          buy_quiet_s: float = 45.0, max_age_s: float = 3600.0) -> DataFrame:
+                          buy_quiet_s: float = 45.0) -> DataFrame:
     """Downward corrections: a position is cut to the chain's size when two consecutive chain readings,
     agreeing within ``tol``, both show it short by more than ``tol``; readings within ``buy_quiet_s`` of a
     buy are ignored. Cost shrinks in proportion."""
@@ -184,8 +184,8 @@ def shortfall_corrections(chain: DataFrame, inventory: DataFrame, fills: DataFra
         "_iu", (F.col("timestamp") * US).cast("bigint"))
     buys = inv.filter(F.col("action") == "BUY").select(*keys, "_iu", F.col("_iu").alias("buy_us"))
     r = chain.withColumn("_ru", (F.col("timestamp") * US).cast("bigint"))
-    r = asof_join(r, inv, keys, "_ru", "_iu", ["shares", "cost"], max_age_s, name="_inv")
-    r = asof_join(r, buys, keys, "_ru", "_iu", ["buy_us"], max_age_s, name="_buy")
+    r = asof_join(r, inv, keys, "_ru", "_iu", ["shares", "cost"], name="_inv")
+    r = asof_join(r, buys, keys, "_ru", "_iu", ["buy_us"], name="_buy")
     r = r.filter(F.col("_buy").isNull() | ((F.col("_ru") - F.col("_buy.buy_us")) > buy_quiet_s * US))
     w = Window.partitionBy(*keys).orderBy("_ru", "id")
     short = F.col("_inv.shares") - F.col("shares") > tol

@@ -298,18 +298,18 @@ def tick_features(ticks: DataFrame) -> DataFrame:
     return tk.features(ticks)
 
 
-def book_features(features: DataFrame, ticks: DataFrame, max_age_s: float = 300.0) -> DataFrame:
+def book_features(features: DataFrame, ticks: DataFrame) -> DataFrame:
     """Each observation with the latest tick features of its asset, book imbalance, reprice lag and skew.
 
     Reprice lag compares the tick tape's 60 s momentum with how far the UP mid has moved from even money;
-    skew is how far the UP mid sits below 0.5. Tick features older than ``max_age_s`` are not attached.
+    skew is how far the UP mid sits below 0.5.
     """
     from keelson.functions.asof import asof_join
 
     f = with_market(features).withColumn("_fu", F.unix_micros("ts"))
     tf = tick_features(ticks).withColumn("_tu", F.unix_micros("tick_ts"))
     cols = ["mom_5", "mom_15", "mom_30", "mom_60", "mom_150", "mom_300", "accel", "vol"]
-    j = asof_join(f, tf, ["asset"], "_fu", "_tu", cols, max_age_s, name="_tick")
+    j = asof_join(f, tf, ["asset"], "_fu", "_tu", cols, name="_tick")
     up_mid = (F.col("up_bid") + F.col("up_ask")) / 2
     down_mid = (F.col("down_bid") + F.col("down_ask")) / 2
     out = j.select(

@@ -48,22 +48,21 @@ def first_entries(spark, folder):
     return dc.first_entries(entry_gates(spark, folder))
 
 
-def first_entries_stream(spark, folder, lateness: str = "1 minute"):
-    """Gate decisions land as files; a stream keeps the first passing observation per market and emits it
-    once the market's 15-minute epoch window has passed the watermark (so at most one entry per market)."""
+def first_entries_stream(spark, folder):
+    """Gate decisions land as files; a stream keeps the first passing observation per market of each batch, and
+    the earliest of them is the market's one entry."""
     root = run_folder(spark, "first_entries")
-    decided = os.path.join(root, "decisions")
+    decided, out = os.path.join(root, "decisions"), os.path.join(root, "entries")
     entry_gates(spark, folder).write.mode("overwrite").parquet(decided)
     schema = spark.read.parquet(decided).schema
-    stream = spark.readStream.schema(schema).parquet(decided).filter("passed").withWatermark("ts", lateness)
-    cols = [c for c in schema.fieldNames() if c != "slug"]
-    firsts = stream.groupBy("slug", F.window("ts", "15 minutes")).agg(
-        F.min_by(F.struct(*cols), F.struct("ts", "obs_id")).alias("_e")).select("slug", "_e.*")
-    out = os.path.join(root, "entries")
-    q = firsts.writeStream.format("parquet").option("path", out).option(
-        "checkpointLocation", os.path.join(root, "_checkpoint")).outputMode("append").trigger(availableNow=True).start()
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        dc.first_entries(batch).write.mode("overwrite").parquet(os.path.join(out, f"batch={batch_id:012d}"))
+
+    q = spark.readStream.schema(schema).parquet(decided).writeStream.foreachBatch(process).option(
+        "checkpointLocation", os.path.join(root, "_checkpoint")).trigger(availableNow=True).start()
     run_to_end(q)
-    return spark.read.parquet(out)
+    return dc.first_entries(spark.read.parquet(out).drop("batch"))
 
 
 def kelly_budget(spark, folder):
@@ -177,7 +176,7 @@ def blended_signal(spark, folder, recent: int = 30, cooldown_s: float = 60.0):
         (F.col("pnl") <= 0).alias("last_loss"),
     )
     s = s.withColumns({"p_base": p, "_key": F.lit(1), "_u": F.unix_micros("ts")})
-    j = asof_join(s, res, ["_key"], "_u", "_ru", ["win_rate", "last_loss"], 86400.0, block_s=86400.0, name="_r")
+    j = asof_join(s, res, ["_key"], "_u", "_ru", ["win_rate", "last_loss"], name="_r")
     wr = F.coalesce(F.col("_r.win_rate"), F.lit(0.5))
     blended = 0.8 * F.col("p_base") + 0.2 * (0.5 + (wr - 0.5) * F.when(F.col("p_base") >= 0.5, 1).otherwise(-1))
     lag_bonus = F.when(F.abs(F.col("reprice_lag")) > 0.1, 0.02 * F.signum(F.col("reprice_lag"))).otherwise(0.0)

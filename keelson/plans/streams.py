@@ -71,28 +71,11 @@ def window_outcomes(spark: SparkSession, folder: str):
 
 
 def settlement_pnl(spark: SparkSession, folder: str):
-    """Settle positions as market outcomes stream in: the outcomes sink is itself read as a stream and
-    each newly closed market is joined with the ledger's positions once."""
+    """Settle the ledger's positions once per market, by the outcomes that the whole tick feed gives."""
     out, ck = _dirs(spark, "settlement")
-    outcomes_dir = os.path.join(out, "outcomes")
-    _outcomes(spark, folder, outcomes_dir, os.path.join(ck, "outcomes"))
-    emitted_schema = spark.read.parquet(outcomes_dir).schema
-    closed = spark.readStream.schema(emitted_schema).parquet(outcomes_dir)
     parsed = lg.parse(spark.read.parquet(table_path(folder, "trade_ledger")))
-    settle_dir = os.path.join(out, "settlements")
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        won = batch.withColumn("winner", F.when(F.col("close_price") > F.col("open_price"), "UP").when(
-            F.col("close_price") < F.col("open_price"), "DOWN").otherwise("PENDING"))
-        rk.settlement_pnl(parsed, won).write.mode("overwrite").parquet(
-            os.path.join(settle_dir, f"batch={batch_id:012d}")
-        )
-
-    q = closed.writeStream.foreachBatch(process).option("checkpointLocation", os.path.join(ck, "settle")).trigger(
-        availableNow=True
-    ).start()
-    run_to_end(q)
-    return spark.read.parquet(settle_dir).select("account", "market", "side", "pnl", "result")
+    settled = rk.settlement_pnl(parsed, _outcomes(spark, folder, out, ck))
+    return settled.select("account", "market", "side", "pnl", "result")
 
 
 def latest_route_alert(spark: SparkSession, folder: str, delete_below: float = 25.0):
@@ -143,10 +126,11 @@ def signal_to_settlement(spark: SparkSession, folder: str):
                                        os.path.join(root, "_ck", "ticks")))
     stages["clean_ticks"] = ticks_dir
     catalog = mk.catalog(spark.read.parquet(table_path(folder, "event_docs")))
-    out_dir = os.path.join(root, "outcomes")
+    spots_dir = os.path.join(root, "market_spots")
     ticks_stream = spark.readStream.schema(spark.read.parquet(ticks_dir).schema).parquet(ticks_dir)
-    run_to_end(jobs.window_outcomes_stream(ticks_stream, catalog, out_dir, os.path.join(root, "_ck", "outcomes")))
-    stages["outcomes"] = out_dir
+    run_to_end(jobs.window_outcomes_stream(ticks_stream, catalog, spots_dir, os.path.join(root, "_ck", "outcomes")))
+    stages["outcomes"] = os.path.join(root, "outcomes")
+    jobs.outcomes_from_sink(spark, spots_dir, catalog).write.mode("overwrite").parquet(stages["outcomes"])
     features = spark.read.parquet(table_path(folder, "feature_log"))
     decisions = dc.entry_gates(features)
     stages["decisions"] = os.path.join(root, "decisions")
@@ -156,7 +140,7 @@ def signal_to_settlement(spark: SparkSession, folder: str):
     fills = ev.events_of(spark.read.parquet(table_path(folder, "bot_events")), "fill")
     stages["positions"] = os.path.join(root, "positions")
     rk.inventory(fills).write.mode("overwrite").parquet(stages["positions"])
-    outcomes = jobs.outcomes_from_sink(spark, out_dir, catalog)
+    outcomes = spark.read.parquet(stages["outcomes"])
     parsed = lg.parse(spark.read.parquet(table_path(folder, "trade_ledger")))
     stages["settlements"] = os.path.join(root, "settlements")
     rk.settlement_pnl(parsed, outcomes).write.mode("overwrite").parquet(stages["settlements"])

@@ -5,8 +5,9 @@ import os
 from pyspark.sql import functions as F
 
 from keelson.operators import ledger as lg
+from keelson.operators import markets
 from keelson.operators import ticks as tk
-from keelson.plans import retail
+from keelson.plans import decisions, retail
 from keelson.streaming import jobs
 from keelson.streaming.sources import read_stream, run_to_end
 
@@ -76,3 +77,23 @@ def test_clean_ticks_stream_matches_batch(spark, data_dir, scratch_dir):
     batch = tk.clean_ticks(raw)
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch.select(*streamed.columns)).count() == 0
+
+
+def test_market_outcomes_do_not_depend_on_batches(spark, data_dir, scratch_dir):
+    raw = spark.read.parquet(table(data_dir, "price_ticks"))
+    landing, out, ck = (os.path.join(scratch_dir, name) for name in ("landing", "outcomes", "ck"))
+    for part in range(4):  # interleaved, so that most ticks come late
+        raw.filter(F.col("seq") % 4 == part).coalesce(1).write.parquet(os.path.join(landing, f"part-{part}"))
+    catalog = markets.catalog(spark.read.parquet(table(data_dir, "event_docs")))
+    for parts in ("part-[01]", "part-*"):  # the second run starts anew after a stop
+        ticks = tk.tick_rows(read_stream(spark, os.path.join(landing, parts), raw.schema, 1))
+        run_to_end(jobs.window_outcomes_stream(ticks, catalog, out, ck))
+    streamed, batch = jobs.outcomes_from_sink(spark, out, catalog), tk.window_outcomes(tk.clean_ticks(raw), catalog)
+    assert batch.filter("winner != 'PENDING'").count() > 0
+    assert sorted(streamed.select(batch.columns).collect(), key=str) == sorted(batch.collect(), key=str)
+
+
+def test_every_market_keeps_its_first_entry(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    streamed, batch = decisions.first_entries_stream(spark, folder), decisions.first_entries(spark, folder)
+    assert sorted(row["obs_id"] for row in streamed.collect()) == sorted(row["obs_id"] for row in batch.collect()) != []
