@@ -155,14 +155,15 @@ def hedge_drift(m: DataFrame, features: DataFrame) -> DataFrame:
     )
 
 
-def holdings_reconcile(chain: DataFrame, inventory: DataFrame, size_tol: float = 0.01, raw_scale: float = 1e6,
+def holdings_reconcile(chain: DataFrame, inventory: DataFrame, fills: DataFrame, size_tol: float = 0.01, raw_scale: float = 1e6,
                        raw_above: float = 1e5) -> DataFrame:
     """Latest chain-reported holding against the latest inventory per (account, slug, side)."""
     keys = ["account", "slug", "side"]
     c = chain.groupBy(*keys).agg(F.max_by("shares", F.struct("timestamp", "id")).alias("_raw"))
     c = c.select(*keys, F.when(F.col("_raw") > raw_above, F.col("_raw") / raw_scale).otherwise(F.col("_raw")).alias(
         "chain_shares"))
-    inv = inventory.groupBy(*keys).agg(F.max_by("shares", "id").alias("inventory_shares"))
+    inv = inventory.join(fills.select("id", "timestamp"), "id").groupBy(*keys).agg(
+        F.max_by("shares", F.struct("timestamp", "id")).alias("inventory_shares"))
     j = c.join(inv, keys, "full_outer")
     diff = F.coalesce(F.col("chain_shares"), F.lit(0.0)) - F.coalesce(F.col("inventory_shares"), F.lit(0.0))
     status = (

@@ -35,17 +35,11 @@ STATE_SCHEMA = ", ".join(f"{c} double" for c in STATE_FIELDS)
 
 def market_updates(messages: DataFrame, catalog_df: DataFrame) -> DataFrame:
     """One update row per (message, catalogued token): kind, side, bid, ask, mid, depth or trade price."""
-    books = mk.top_of_book(messages.filter(F.col("event_type") == "book"))
-    raw_books = messages.filter(F.col("event_type") == "book").select(
-        "seq", F.size(F.filter(F.coalesce("asks", F.array()), lambda l: as_double(l["price"]) > 0)).alias("_n_asks"),
-        F.aggregate(F.slice(F.coalesce("bids", F.array()), 1, 5), F.lit(0.0),
-                    lambda a, l: a + F.coalesce(as_double(l["size"]), F.lit(0.0))).alias("_bd"),
-        F.aggregate(F.slice(F.coalesce("asks", F.array()), 1, 5), F.lit(0.0),
-                    lambda a, l: a + F.coalesce(as_double(l["size"]), F.lit(0.0))).alias("_ad"),
-    )
-    b = books.join(raw_books, "seq").filter(F.col("_n_asks") > 0).select(
+    has_ask = F.exists(F.coalesce("asks", F.array()), lambda level: as_double(level["price"]) > 0)
+    books = mk.top_of_book(messages.filter(F.col("event_type") == "book").filter(has_ask), depth_levels=5)
+    b = books.select(
         "seq", "recv_ts", "asset_id", F.lit("book").alias("kind"), F.col("best_bid").alias("bid"),
-        F.col("best_ask").alias("ask"), "mid", (F.col("_bd") + F.col("_ad")).alias("depth"),
+        F.col("best_ask").alias("ask"), "mid", (F.col("bid_depth") + F.col("ask_depth")).alias("depth"),
         F.lit(None).cast("double").alias("trade"),
     )
     pc = messages.filter(F.col("event_type") == "price_change").select(

@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 from keelson.functions.json import as_double
 
 US = 1_000_000
-# Ticks of one asset that share a microsecond are ordered by ``seq``; ``_ord = microseconds * TIE_SLOTS +
-# position within the microsecond`` is a unique order value used to pick the first tick of a frame.
-TIE_SLOTS = 1024
 # Lowest plausible price per source; the on-chain oracle publishes unscaled values below this by mistake.
 SOURCE_FLOORS = {"oracle": 10000.0}
 DEFAULT_FLOOR = 0.0
@@ -69,8 +66,6 @@ def blocked(ticks: DataFrame, lookback_s: float, block_s: float, key: str = "ass
         F.last("_last", ignorenulls=True).over(sw).alias("_carry"),
     )
     w = Window.partitionBy(key, "_blk").orderBy(*order)
-    tie = F.row_number().over(w) - F.rank().over(Window.partitionBy(key, "_blk").orderBy("_us"))
-    t = t.withColumn("_ord", F.col("_us") * TIE_SLOTS + F.least(tie, F.lit(TIE_SLOTS - 1)))
     own = t.withColumn("_rn", F.row_number().over(w)).join(summary, [key, "_blk"])
     own = own.withColumns({
         "_prev_price": F.when(F.col("_rn") == 1, F.col("_carry.price")).otherwise(F.lag("price").over(w)),

@@ -142,7 +142,7 @@ def hedge_drift(spark, folder):
 
 def holdings_reconcile(spark, folder):
     fills = _events(spark, folder, "fill")
-    return ps.holdings_reconcile(_events(spark, folder, "chain_position"), rk.inventory(fills))
+    return ps.holdings_reconcile(_events(spark, folder, "chain_position"), rk.inventory(fills), fills)
 
 
 def shortfall_corrections(spark, folder):
