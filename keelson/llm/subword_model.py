@@ -1,12 +1,12 @@
 """Probability of texts under a subword model that counts every way to cut a word into pieces.
 
-The pieces come from an existing vocabulary; their probabilities are learned here, from how the less frequent training
-words are cut. A word's probability is the sum over all its segmentations, by a forward recursion in logarithms; frequent
-words are pieces of their own. Any character can also be spelled in bytes, so no text is impossible. All words together
+The pieces come from an existing vocabulary; their probabilities are learned here, from how the training words that occur
+once are cut. A word's probability is the sum over all its segmentations, by a forward recursion in logarithms; words that
+occur more often are pieces of their own. Any character can also be spelled in bytes, so no text is impossible. All words together
 have a probability of 1, and a text's probability is that of its words and end.
 
-Next to it stands a plain word model as a base line. Its counts cover every word of the corpus, far too many to send to
-every task: the most frequent words are sent, and all others are looked up by a join.
+Next to it stands a plain word model as a base line. Both need the counts of every word of the corpus, far too many to send
+to every task: the most frequent words are sent, and all others are looked up by a join. How many are sent changes no result.
 """
 
 from __future__ import annotations
@@ -37,7 +37,8 @@ SPACE = "▁"
 
 class SubwordModel:
     """Log probabilities of words. ``counts`` has the occurrences of ``pieces`` in ``spelled`` words; ``frequent`` has the
-    occurrences of whole words among ``tokens``, which also count ends of texts."""
+    occurrences of whole words among ``tokens``, which also count ends of texts. Whole words that are not in ``frequent`` are
+    only spelled here; the caller adds their own share."""
 
     def __init__(self, pieces: list[str], counts: np.ndarray, spelled: int, frequent: dict[bytes, int], tokens: int, texts: int):
         first = np.array([piece.startswith(SPACE) for piece in pieces])
@@ -223,8 +224,8 @@ def score_texts(docs: DataFrame, held_out: Column, vocabulary: str, sent_words:
     often, least = frequent_words(words, sent_words)
     processor = _processor(vocabulary)
     pieces = [processor.id_to_piece(i) for i in range(processor.get_piece_size())]
-    spelled = totals["n"] - sum(often.values())
-    counts = count_pieces(words.where(F.col("n") < least), vocabulary)
+    once = words.where("n = 1")
+    counts, spelled = count_pieces(once, vocabulary), once.count()
     shared = spark.sparkContext.broadcast((pieces, counts, spelled, often, tokens, texts))
     end = math.log10(texts + 0.5)
 
@@ -234,11 +235,12 @@ def score_texts(docs: DataFrame, held_out: Column, vocabulary: str, sent_words:
         distinct, which, n = found.dictionary.to_pylist(), found.indices.to_numpy(), len(texts_)
         counts = np.array([model.frequent.get(word, 0) for word in distinct], np.int64)
         known = counts[which] > 0
-        sums = np.bincount(owner, model.words(distinct)[which], n)
+        logs = model.words(distinct)
+        sums = np.bincount(owner[known], logs[which[known]], n)
         base = np.bincount(owner[known], np.log10(counts + 0.5)[which[known]], n)
         pairs, times = np.unique(owner[~known] * len(distinct) + which[~known], return_counts=True)
         text, word = np.divmod(pairs, max(len(distinct), 1))
-        others = pa.StructArray.from_arrays([found.dictionary.take(pa.array(word)), pa.array(times, pa.int64())], ["word", "times"])
+        others = pa.StructArray.from_arrays([found.dictionary.take(pa.array(word)), pa.array(times, pa.int64()), pa.array(logs[word])], ["word", "times", "spelled"])
         return [pa.array(np.bincount(owner, minlength=n) + 1), pa.array(np.bincount(owner[known], minlength=n) + (texts > 0)), pa.array(base + end),
                 pa.array((sums + model.end) / math.log(10)), pa.ListArray.from_arrays(np.searchsorted(text, np.arange(n + 1)).astype(np.int32), others)]
 
@@ -251,15 +253,18 @@ def score_texts(docs: DataFrame, held_out: Column, vocabulary: str, sent_words:
                                                  ["doc_id", "held_out", "n_tokens", "n_often", "often", "score", "others"])
 
     schema = (f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, held_out boolean, n_tokens long, n_often long, often double, score double, "
-              "others array<struct<word: binary, times: long>>")
+              "others array<struct<word: binary, times: long, spelled: double>>")
     docs.mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(f"{folder}/texts")
     scored = spark.read.parquet(f"{folder}/texts")
     others = scored.select("row", F.inline("others"))
     rare = words.where(F.col("n") < least)
+    whole = F.when(F.col("n") > 1, F.log(F.exp("spelled") + F.col("n") / (tokens + 1))).otherwise(F.col("spelled"))
     looked_up = others.join(rare, "word", "left").groupBy("row").agg(
         F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("n_rare"),
-        F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare"))
+        F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare"),
+        F.sum(F.col("times") * whole / math.log(10)).alias("rare_score"))
     norm = math.log10(tokens + 0.5 * (distinct + 1))
     return scored.drop("others").join(looked_up, "row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("n_often") + F.coalesce("n_rare", F.lit(0))).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("often") + F.coalesce("rare", F.lit(0.0)) - F.col("n_tokens") * norm).alias("base_score"), "score")
+        (F.col("often") + F.coalesce("rare", F.lit(0.0)) - F.col("n_tokens") * norm).alias("base_score"),
+        (F.col("score") + F.coalesce("rare_score", F.lit(0.0))).alias("score"))
