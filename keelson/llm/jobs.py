@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from keelson.llm import (
     decontamination,
+    fingerprints,
     near_duplicates,
     packing,
     quality_rules,
@@ -113,3 +114,9 @@ def source_token_totals(spark: SparkSession, folder: str) -> DataFrame:
     for _ in range(2):  # as after a failure; the second time nothing is counted
         token_totals.apply_changes(counted.withColumn("change", F.lit("insert")), out, "documents")
     return token_totals.read_totals(spark, out)
+
+
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document its SimHash fingerprint and the smallest doc_id that links of near fingerprints lead to."""
+    groups = fingerprints.group_by_fingerprint(table(spark, folder, "documents"))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
