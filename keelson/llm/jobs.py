@@ -21,6 +21,7 @@ from keelson.llm import (
     token_files,
     token_totals,
 )
+from keelson.llm.components import look_up
 from keelson.session import run_folder
 
 
@@ -103,8 +104,8 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """For each document the smallest doc_id among its near duplicates, its own where it has none, and their number."""
     groups = near_duplicates.group_near_duplicates(table(spark, folder, "documents"))
-    sizes = groups.groupBy("group").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
-    return groups.join(sizes, "group").select("doc_id", "class_id", "class_size")
+    sizes = groups.groupBy("group").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("n"))
+    return look_up(groups, sizes, "group").select("doc_id", "class_id", F.col("n").alias("class_size"))
 
 
 def source_token_totals(spark: SparkSession, folder: str) -> DataFrame:
