@@ -83,11 +83,11 @@ def near_words(words: DataFrame) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("n"), roles, pa.array(signature)], ["word", "n", "role", "signature"])
 
     signed = words.select("word", "n").mapInArrow(run, "word string, n long, role byte, signature long")
-    other = signed.where("role != 1").select("signature", F.col("word").alias("near"), F.col("n").alias("near_n"), F.col("role").alias("near_role"))
-    equal = (F.col("role") == 0) & (F.col("near_role") == 0) & (F.col("word") < F.col("near"))
-    longer = (F.col("role") == 1) & (F.col("near_role") == 2)
-    met = signed.where("role != 2").join(other, "signature").where((equal | longer) & (F.levenshtein("word", "near", 1) == 1))
-    pairs = met.select("word", "n", "near", "near_n").distinct()
+    a, b = signed.alias("a"), signed.alias("b")  # alike, so that Spark shuffles them once
+    roles = F.col("a.role") * 3 + F.col("b.role")
+    met = (roles == 0) & (F.col("a.word") < F.col("b.word")) | (roles == 5)
+    near = a.join(b, (F.col("a.signature") == F.col("b.signature")) & met & (F.levenshtein("a.word", "b.word", 1) == 1))
+    pairs = near.select("a.word", "a.n", F.col("b.word").alias("near"), F.col("b.n").alias("near_n")).distinct()
     return pairs.select(F.inline(F.array(F.struct("word", "near", "near_n"), F.struct(F.col("near").alias("word"), F.col("word").alias("near"), F.col("n").alias("near_n")))))
 
 
