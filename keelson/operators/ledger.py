@@ -504,7 +504,14 @@ def entry_prices(parsed: DataFrame) -> DataFrame:
 
 
 def drag_bins(parsed: DataFrame) -> DataFrame:
+    """Live trades by the amount by which both prices exceed 1 together, with a summary row.
+
+    A buy's return is only known when its position closes, so it is taken from the buy's outcome row."""
     rows = live(parsed).filter(F.col("up_price").isNotNull() & F.col("down_price").isNotNull())
+    later = pair_outcomes(parsed).select(F.col("buy_id").alias("id"), "outcome_id").join(
+        parsed.select(F.col("id").alias("outcome_id"), F.col("profit_pct").alias("_later")), "outcome_id").drop("outcome_id")
+    own = F.when(F.col("action").isin("SELL", "SETTLE"), F.col("profit_pct"))
+    rows = rows.join(later, "id", "left").withColumn("return", F.coalesce(own, F.col("_later")))
     dec = F.col("up_price").cast("decimal(20,10)") + F.col("down_price").cast("decimal(20,10)") - F.lit(1)
     rows = rows.withColumn("_dd", dec).withColumn("drag", F.col("_dd").cast("double"))
     bin_expr = None
@@ -514,15 +521,17 @@ def drag_bins(parsed: DataFrame) -> DataFrame:
     summary = rows.agg(
         F.lit(None).cast("double").alias("bin_lo"),
         F.count(F.lit(1)).cast("bigint").alias("trades"),
-        F.count_if(F.col("profit_pct") > 0).cast("bigint").alias("wins"),
-        F.avg("profit_pct").alias("avg_return"),
+        F.count("return").cast("bigint").alias("closed"),
+        F.count_if(F.col("return") > 0).cast("bigint").alias("wins"),
+        F.avg("return").alias("avg_return"),
         F.min("drag").alias("min_drag"), F.max("drag").alias("max_drag"),
         F.avg("drag").alias("mean_drag"), F.median("drag").alias("median_drag"),
     )
     bins = rows.withColumn("bin_lo", bin_expr).filter(F.col("bin_lo").isNotNull()).groupBy("bin_lo").agg(
         F.count(F.lit(1)).cast("bigint").alias("trades"),
-        F.count_if(F.col("profit_pct") > 0).cast("bigint").alias("wins"),
-        F.avg("profit_pct").alias("avg_return"),
+        F.count("return").cast("bigint").alias("closed"),
+        F.count_if(F.col("return") > 0).cast("bigint").alias("wins"),
+        F.avg("return").alias("avg_return"),
         F.lit(None).cast("double").alias("min_drag"), F.lit(None).cast("double").alias("max_drag"),
         F.lit(None).cast("double").alias("mean_drag"), F.lit(None).cast("double").alias("median_drag"),
     )

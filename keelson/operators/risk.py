@@ -213,7 +213,12 @@ def settlement_pnl(parsed: DataFrame, outcomes: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("action") == "SELL", F.col("investment"))).alias("_sold_cost"),
     ).filter(F.col("_bought").isNotNull())
     res = outcomes.filter(F.col("winner").isin("UP", "DOWN")).select(F.col("slug").alias("market"), "winner")
-    j = pos.join(res, "market")
+    return settle(pos.join(res, "market"))
+
+
+def settle(j: DataFrame) -> DataFrame:
+    """Profit of positions (what was bought and sold, and for how much) by the ``winner`` of their market."""
+    keys = ["account", "market", "side"]
     held = F.coalesce(F.col("_bought"), F.lit(0.0)) - F.coalesce(F.col("_sold"), F.lit(0.0))
     remaining = F.coalesce(F.col("_cost"), F.lit(0.0)) - F.coalesce(F.col("_sold_cost"), F.lit(0.0))
     pnl = F.when(F.col("side") == F.col("winner"), held).otherwise(F.lit(0.0)) + F.coalesce(

@@ -7,12 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelson.operators import backtest, cash, weight_fit
 from keelson.operators import events as ev
 from keelson.operators import risk as rk
 from keelson.operators import signals as sg
 from keelson.operators import telemetry as tm
 from keelson.plans import trading
-from keelson.session import run_folder
+from keelson.session import run_folder, work_root
 from keelson.sources.tables import read_table
 
 
@@ -92,8 +93,22 @@ def logit_probability(spark, folder):
 
 
 def signal_conviction(spark, folder):
-    f = sg.regime(features(spark, folder))
-    return sg.conviction(f).select("obs_id", "slug", "ts", "signal_side", "edge", "conviction")
+    return conviction_rows(spark, folder).select("obs_id", "slug", "ts", "signal_side", "edge", "conviction")
+
+
+def conviction_rows(spark, folder) -> DataFrame:
+    """Feature rows with their conviction, which the drift model's side raises or lowers."""
+    rows = features(spark, folder)
+    return sg.conviction(sg.regime(rows), drift=sg.drift_probability(rows, trading.clean_ticks(spark, folder)))
+
+
+def walk_forward_backtest(spark, folder):
+    return backtest.walk_forward(sg.net_value(conviction_rows(spark, folder)), trading.outcomes(spark, folder))
+
+
+def momentum_weight_fit(spark, folder):
+    work_root(spark)  # rows are kept in a checkpoint between the steps
+    return weight_fit.fit_momentum_weight(training_rows(spark, folder))
 
 
 def schedule_nudge(spark, folder):
@@ -126,6 +141,12 @@ def balance_events(spark, folder):
     return rk.balance_events(bot_events(spark, folder, "balance"), trading.parsed_ledger(spark, folder))
 
 
+def cash_reconcile(spark, folder):
+    records = cash.money_records(read_table(spark, folder, "account_deposits"), bot_events(spark, folder, "fill"),
+                                 trading.parsed_ledger(spark, folder))
+    return cash.reconcile_cash(bot_events(spark, folder, "balance"), records)
+
+
 def redemption_backlog(spark, folder):
     return tm.redemption_backlog(bot_events(spark, folder, "redeem"))
 
