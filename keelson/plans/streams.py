@@ -18,7 +18,7 @@ from keelson.operators import risk as rk
 from keelson.operators import ticks as tk
 from keelson.session import run_folder
 from keelson.sources.tables import table_path
-from keelson.streaming import jobs
+from keelson.streaming import event_time, jobs
 from keelson.streaming.sources import landed_glob, read_stream, run_to_end
 
 
@@ -63,16 +63,32 @@ def _outcomes(spark: SparkSession, folder: str, out: str, ck: str) -> DataFrame:
     return jobs.outcomes_from_sink(spark, out, catalog)
 
 
+def closed_markets(spark: SparkSession, folder: str, out: str, ck: str) -> DataFrame:
+    """Each market once, as the ticks pass its end by the allowed delay, with its outcome and live positions."""
+    catalog = mk.catalog(spark.read.parquet(table_path(folder, "event_docs")))
+    ticks, trades = _stream(spark, folder, "price_ticks"), _stream(spark, folder, "trade_ledger")
+    return _run(spark, event_time.closed_markets(event_time.market_events(tk.tick_rows(ticks), catalog, lg.parse(trades))), out, ck)
+
+
 def window_outcomes(spark: SparkSession, folder: str):
+    """Outcome of every market. ``closed`` in the run's folder gets each market once, as soon as it closes; the result
+    also has markets still open when the feed ends, and counts ticks that came too late for ``closed``."""
     out, ck = _dirs(spark, "window_outcomes")
+    closed_markets(spark, folder, os.path.join(out, "closed"), os.path.join(ck, "closed"))
+    out, ck = os.path.join(out, "spots"), os.path.join(ck, "spots")
     return _outcomes(spark, folder, out, ck).select(
         "slug", "asset", "start_ts", "open_price", "close_price", "winner"
     )
 
 
 def settlement_pnl(spark: SparkSession, folder: str):
-    """Settle the ledger's positions once per market, by the outcomes that the whole tick feed gives."""
+    """Profit of the ledger's positions by the outcomes that the whole tick feed gives.
+
+    ``settled`` in the run's folder gets each position once, as soon as its market closes."""
     out, ck = _dirs(spark, "settlement")
+    closed = closed_markets(spark, folder, os.path.join(out, "closed"), os.path.join(ck, "closed"))
+    event_time.settled(closed).write.parquet(os.path.join(out, "settled"))
+    out, ck = os.path.join(out, "spots"), os.path.join(ck, "spots")
     parsed = lg.parse(spark.read.parquet(table_path(folder, "trade_ledger")))
     settled = rk.settlement_pnl(parsed, _outcomes(spark, folder, out, ck))
     return settled.select("account", "market", "side", "pnl", "result")
@@ -149,7 +165,10 @@ def signal_to_settlement(spark: SparkSession, folder: str):
 
 
 def _state_stream(spark: SparkSession, frame: DataFrame, job: str) -> DataFrame:
-    out, ck = _dirs(spark, job)
+    return _run(spark, frame, *_dirs(spark, job))
+
+
+def _run(spark: SparkSession, frame: DataFrame, out: str, ck: str) -> DataFrame:
     q = frame.writeStream.format("parquet").option("path", out).option("checkpointLocation", ck).outputMode(
         "append").trigger(availableNow=True).start()
     run_to_end(q)
@@ -163,6 +182,18 @@ def smoothed_probability(spark: SparkSession, folder: str):
     return _state_stream(spark, stateful.smoothed_stream(_stream(spark, folder, "feature_log")), "smoothed")
 
 
+def tick_features(spark: SparkSession, folder: str):
+    """Momentum, acceleration and volatility per tick from the tick stream; the last ten minutes wait for later ticks."""
+    return _state_stream(spark, event_time.tick_features(tk.tick_rows(_stream(spark, folder, "price_ticks"))), "tick_features")
+
+
+def collapsed_log(spark: SparkSession, folder: str):
+    """Repeated log lines as one entry, written once it is closed; the last ten minutes wait for later lines."""
+    from keelson.operators import events as ev
+
+    return _state_stream(spark, event_time.collapsed_lines(ev.events_of(_stream(spark, folder, "bot_events"), "log")), "collapsed_log")
+
+
 def position_inventory(spark: SparkSession, folder: str):
     """Running position per (account, market, side) from the event-log stream of fills."""
     from keelson.operators import events as ev

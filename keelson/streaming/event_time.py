@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelson.operators import ledger as lg
+from keelson.operators import risk as rk
 from keelson.operators import tick_kernels as kernels
 from keelson.operators import ticks as tk
 
@@ -101,7 +102,7 @@ def close_market(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator
         return  # closed before
     spots = rows[rows["price"].notna()].sort_values(["us", "seq"]).iloc[[0, -1]] if rows["price"].notna().any() else rows[:0]
     held = rows[rows["account"].notna()].groupby(["account", "side"], as_index=False)[POSITION].sum()
-    held["end_ms"] = rows["end_ms"].iloc[0]
+    held = held.assign(end_ms=rows["end_ms"].iloc[0], us=0)
     state.update((_pack(pd.concat([spots, held], ignore_index=True)[list(rows.columns)].astype(rows.dtypes.to_dict())),))
     state.setTimeoutTimestamp(int(rows["end_ms"].iloc[0]))
 
@@ -119,6 +120,12 @@ def closed_markets(events: DataFrame) -> DataFrame:
     return rows.groupBy("slug").applyInPandasWithState(run, CLOSED, "rows binary", "append", "EventTimeTimeout")
 
 
+def settled(closed: DataFrame) -> DataFrame:
+    """Profit of the positions in closed markets that have a winner."""
+    held = closed.filter(F.col("winner").isin("UP", "DOWN") & (F.col("bought") > 0)).withColumnRenamed("slug", "market")
+    return rk.settle(held.withColumnsRenamed({x: f"_{x}" for x in POSITION}))
+
+
 # ---------------------------------------------------------------- tick features
 
 LOOKBACK_S = 300
