@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from keelson.functions import running
 from keelson.functions.asof import asof_join
 from keelson.operators import signals as sg
 
@@ -56,6 +57,28 @@ def marks(inventory: DataFrame, fills: DataFrame, features: DataFrame) -> DataFr
     )
 
 
+def account_profit(m: DataFrame, readings: DataFrame, deposits: DataFrame) -> DataFrame:
+    """For each cash reading: what the account's open positions are worth, and its profit beyond what was paid in.
+
+    A position counts with its latest mark until its market ends. Marks, closings, deposits and readings form one
+    series per account, in which every mark only adds its change in value; running sums give the account's state at
+    each reading, day by day, without gathering an account in one task.
+    """
+    position = Window.partitionBy("account", "slug", "side").orderBy("ts", "obs_id")
+    valued = m.withColumn("value", F.coalesce("value", F.lit(0.0)))
+    changes = valued.select("account", (F.unix_micros("ts") / US).alias("at"), (F.col("value") - F.coalesce(F.lag("value").over(position), F.lit(0.0))).alias("open"))
+    last = valued.groupBy("account", "slug", "side").agg(F.max_by(F.struct("value", (F.unix_micros("ts") / US + F.col("secs_left")).alias("end")), F.struct("ts", "obs_id")).alias("last"))
+    ended = last.select("account", F.col("last.end").alias("at"), (-F.col("last.value")).alias("open"))
+    paid = deposits.select("account", (F.unix_micros("ts") / US).alias("at"), F.coalesce(F.col("amount").cast("double"), F.lit(0.0)).alias("paid"))
+    read = readings.filter("cash IS NOT NULL").select("account", F.col("timestamp").alias("at"), "id", "cash")
+    series = changes.unionByName(ended).unionByName(paid, True).unionByName(read, True)
+    sums = {name: F.coalesce(F.col(name), F.lit(0.0)) for name in ("open", "paid")}
+    summed = running.sequence(series, ["account"], ["at", "id"], F.floor(F.col("at") / 86400), sums)  # readings come last at equal times
+    return summed.filter("id IS NOT NULL").select(
+        "id", "account", "cash", F.col("run_open").alias("open_value"), F.col("run_paid").alias("deposited"),
+        (F.col("cash") + F.col("run_open") - F.col("run_paid")).alias("profit"))
+
+
 def position_path(m: DataFrame, lag_from_s: int = 15, lag_to_s: int = 30) -> DataFrame:
     """Per position over time: peak profit at the bid, seconds the model has opposed it without a break,
     and the latest mark-to-cost ratio that is ``lag_from_s`` to ``lag_to_s`` seconds old (-1 if none)."""
@@ -100,8 +123,9 @@ def exit_flags(path: DataFrame, features: DataFrame, lock_secs: float = 30.0, st
 
 
 def scalp_exit_flags(path: DataFrame) -> DataFrame:
-    """The older exit rules, which need a bid: gain >= 3%, loss >= 8%, a faded peak, win probability below
-    0.40, profit in the last 60 s, bid >= 0.85; with the value of holding against selling now."""
+    """The older exit rules, which need a bid: gain >= 3%, loss >= 8%, a peak of 8% or more of which less than
+    30% is left, win probability below 0.40 unless the position is about even, profit above 0.5% in the last
+    60 s, bid >= 0.85; with the value of holding against selling now."""
     gain = F.try_divide(F.col("bid_pnl"), F.col("cost"))
     peak_gain = F.try_divide(F.col("peak_pnl"), F.col("cost"))
     has_bid = F.col("bid") > 0
@@ -109,9 +133,9 @@ def scalp_exit_flags(path: DataFrame) -> DataFrame:
         F.when(~F.coalesce(has_bid, F.lit(False)), "NO_BID")
         .when(gain >= 0.03, "TAKE_GAIN")
         .when(gain <= -0.08, "STOP_LOSS")
-        .when((peak_gain >= 0.05) & (gain < peak_gain / 2), "FADED_PEAK")
-        .when(F.col("p_side") < 0.40, "LOW_WIN_PROB")
-        .when((F.col("secs_left") < 60) & (gain > 0), "LATE_PROFIT")
+        .when((peak_gain >= 0.08) & (gain < 0.30 * peak_gain), "FADED_PEAK")
+        .when((F.col("p_side") < 0.40) & ((gain < 0) | (gain > 0.005)), "LOW_WIN_PROB")
+        .when((F.col("secs_left") < 60) & (gain > 0.005), "LATE_PROFIT")
         .when(F.col("bid") >= 0.85, "HIGH_BID")
         .otherwise("HOLD")
     )
@@ -122,6 +146,21 @@ def scalp_exit_flags(path: DataFrame) -> DataFrame:
     )
 
 
+def hedge_target(conviction, spread, regime, t_frac) -> F.Column:
+    """Share that the unfavoured side of a two-sided position should have: less with conviction and in a trend,
+    more with a wide spread, in a choppy market and near its end."""
+    conviction, spread = F.coalesce(conviction, F.lit(0.0)), F.coalesce(spread, F.lit(0.0))
+
+    def part(value):
+        return F.least(F.greatest(value, F.lit(0.0)), F.lit(1.0))
+
+    by_regime = F.when(regime == "CHOP", 0.04).when(regime == "MEAN_REVERT", 0.02).when(regime == "TREND", -0.04).otherwise(0.0)
+    target = (0.30 - 0.12 * part(conviction / 0.50) - 0.04 * part((conviction - 0.50) / 0.30) + 0.06 * part(spread / 0.10)
+              + by_regime + 0.05 * part((t_frac - 0.60) / 0.40))
+    least = F.when((regime == "TREND") & (conviction >= 0.40), 0.14).when((regime == "TREND") & (conviction >= 0.25), 0.15).otherwise(0.16)
+    return F.greatest(least, F.least(F.round(target, 3), F.lit(0.45)))
+
+
 def hedge_drift(m: DataFrame, features: DataFrame) -> DataFrame:
     """For two-sided positions, the unfavoured side's share of shares against a target set by conviction,
     spread, regime and time; hard breach 0.20 over target, soft breach over 0.16 / 0.13 / 0.10 by phase on
@@ -131,14 +170,12 @@ def hedge_drift(m: DataFrame, features: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("side") == "DOWN", F.col("shares")).otherwise(0.0)).alias("down_shares"),
     ).filter((F.col("up_shares") > 0) & (F.col("down_shares") > 0))
     sig = sg.conviction(sg.regime(features)).select(
-        "obs_id", "conviction", "regime", (F.col("up_ask") - F.col("up_bid")).alias("spread"))
+        "obs_id", "conviction", "regime", F.greatest(F.col("up_ask") - F.col("up_bid"), F.col("down_ask") - F.col("down_bid")).alias("spread"))
     h = both.join(sig, "obs_id", "left")
     total = F.col("up_shares") + F.col("down_shares")
     unfav = F.when(F.col("p_raw") >= 0.5, F.col("down_shares")).otherwise(F.col("up_shares"))
     share = unfav / total
-    target = F.least(F.greatest(
-        0.45 - 0.30 * F.coalesce(F.col("conviction"), F.lit(0.0)) - 0.50 * F.coalesce(F.col("spread"), F.lit(0.0))
-        - 0.10 * F.col("t_frac") + F.when(F.col("regime") == "CHOP", 0.05).otherwise(0.0), F.lit(0.18)), F.lit(0.45))
+    target = hedge_target(F.col("conviction"), F.col("spread"), F.col("regime"), F.col("t_frac"))
     h = h.withColumns({"unfavoured_share": share, "target": target, "gap": share - target})
     left = 1 - F.col("t_frac")
     soft_thr = F.when(left < 0.25, 0.10).when(left < 0.5, 0.13).otherwise(0.16)
@@ -146,8 +183,8 @@ def hedge_drift(m: DataFrame, features: DataFrame) -> DataFrame:
     w = Window.partitionBy("account", "slug").orderBy("ts", "obs_id")
     h = h.withColumn("_over", over).withColumn(
         "_run", F.sum(F.when(F.col("_over"), 0).otherwise(1)).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    pos_in_run = F.row_number().over(Window.partitionBy("account", "slug", "_run").orderBy("ts", "obs_id"))
-    h = h.withColumn("_k", F.when(F.col("_over"), pos_in_run - 1))
+    so_far = Window.partitionBy("account", "slug", "_run").orderBy("ts", "obs_id").rowsBetween(Window.unboundedPreceding, 0)
+    h = h.withColumn("_k", F.when(F.col("_over"), F.count_if("_over").over(so_far)))
     return h.select(
         "account", "slug", "obs_id", "ts", "up_shares", "down_shares", "unfavoured_share", "target", "gap",
         (F.col("gap") > 0.20).alias("hard_breach"),
@@ -155,13 +192,16 @@ def hedge_drift(m: DataFrame, features: DataFrame) -> DataFrame:
     )
 
 
-def holdings_reconcile(chain: DataFrame, inventory: DataFrame, fills: DataFrame, size_tol: float = 0.01, raw_scale: float = 1e6,
-                       raw_above: float = 1e5) -> DataFrame:
-    """Latest chain-reported holding against the latest inventory per (account, slug, side)."""
+def holdings_reconcile(chain: DataFrame, inventory: DataFrame, fills: DataFrame, size_tol: float = 0.01,
+                       units: dict[str, float] | None = None) -> DataFrame:
+    """Latest chain-reported holding against the latest inventory per (account, slug, side).
+
+    ``units`` gives, by the source of a reading, how many of its units make a share; sources not named report shares."""
     keys = ["account", "slug", "side"]
-    c = chain.groupBy(*keys).agg(F.max_by("shares", F.struct("timestamp", "id")).alias("_raw"))
-    c = c.select(*keys, F.when(F.col("_raw") > raw_above, F.col("_raw") / raw_scale).otherwise(F.col("_raw")).alias(
-        "chain_shares"))
+    shares = F.col("shares")
+    for source, unit in (units or {}).items():
+        shares = F.when(F.col("source") == source, F.col("shares") / unit).otherwise(shares)
+    c = chain.groupBy(*keys).agg(F.max_by(shares, F.struct("timestamp", "id")).alias("chain_shares"))
     inv = inventory.join(fills.select("id", "timestamp"), "id").groupBy(*keys).agg(
         F.max_by("shares", F.struct("timestamp", "id")).alias("inventory_shares"))
     j = c.join(inv, keys, "full_outer")

@@ -301,8 +301,8 @@ def tick_features(ticks: DataFrame) -> DataFrame:
 def book_features(features: DataFrame, ticks: DataFrame) -> DataFrame:
     """Each observation with the latest tick features of its asset, book imbalance, reprice lag and skew.
 
-    Reprice lag compares the tick tape's 60 s momentum with how far the UP mid has moved from even money;
-    skew is how far the UP mid sits below 0.5.
+    Reprice lag compares the tick tape's 60 s momentum with how far the UP mid has moved from even money, and is
+    0 while the asset has fewer than 5 ticks; skew is how far the UP mid sits below 0.5.
     """
     from keelson.functions.asof import asof_join
 
@@ -310,6 +310,9 @@ def book_features(features: DataFrame, ticks: DataFrame) -> DataFrame:
     tf = tick_features(ticks).withColumn("_tu", F.unix_micros("tick_ts"))
     cols = ["mom_5", "mom_15", "mom_30", "mom_60", "mom_150", "mom_300", "accel", "vol"]
     j = asof_join(f, tf, ["asset"], "_fu", "_tu", cols, name="_tick")
+    first = ticks.withColumn("_r", F.row_number().over(Window.partitionBy("asset").orderBy("tick_ts", "seq"))).filter("_r <= 5")
+    fifth = first.filter("_r = 5").select("asset", F.col("tick_ts").alias("_fifth"))
+    j = j.join(fifth, "asset", "left")
     up_mid = (F.col("up_bid") + F.col("up_ask")) / 2
     down_mid = (F.col("down_bid") + F.col("down_ask")) / 2
     out = j.select(
@@ -317,11 +320,10 @@ def book_features(features: DataFrame, ticks: DataFrame) -> DataFrame:
         *[F.col(f"_tick.{c}").alias(c) for c in cols],
         F.coalesce(up_mid, F.col("q_mid")).alias("up_mid"),
         F.coalesce(down_mid, 1 - F.col("q_mid")).alias("down_mid"),
+        F.coalesce(F.col("_fifth") <= F.col("ts"), F.lit(False)).alias("_enough"),
     )
-    return out.withColumns({
-        "reprice_lag": F.coalesce(F.col("mom_60"), F.lit(0.0)) - 2 * (F.col("up_mid") - 0.5),
-        "market_skew": 0.5 - F.col("up_mid"),
-    })
+    lag = F.coalesce(F.col("mom_60"), F.lit(0.0)) - 2 * (F.col("up_mid") - 0.5)
+    return out.withColumns({"reprice_lag": F.when(F.col("_enough"), lag).otherwise(0.0), "market_skew": 0.5 - F.col("up_mid")}).drop("_enough")
 
 
 # Weights of the composite score per mode and market phase: (micro 30 s, short 150 s, medium 300 s momentum,

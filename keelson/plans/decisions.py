@@ -124,6 +124,10 @@ def mark_to_market(spark, folder):
     return _marks(spark, folder)
 
 
+def account_profit(spark, folder):
+    return ps.account_profit(_marks(spark, folder), _events(spark, folder, "balance"), read_table(spark, folder, "account_deposits"))
+
+
 def position_path(spark, folder):
     return ps.position_path(_marks(spark, folder))
 
