@@ -64,17 +64,19 @@ def tree_rules(node, names: list[str], path: tuple[Condition, ...] = ()) -> list
 
 
 def fit_rules(labelled: DataFrame, trees: int = 20, depth: int = 3, penalty: float = 0.002) -> RuleModel:
-    """Fit on rows with ``label`` (0.0 or 1.0) and text statistics. With labels of one kind only, or none, every text
-    gets the smoothed share of good labels."""
+    """Fit on rows with ``label`` (0.0 or 1.0) and text statistics. Where labels are of one kind only, or missing, or no
+    statistic tells them apart, every text gets the smoothed share of good labels."""
     names = list(features())
     rows = labelled.select("label", *(value.alias(name) for name, value in features().items())).checkpoint()
     counts = {row["label"]: row["count"] for row in rows.groupBy("label").count().collect()}
+    share = RuleModel({}, math.log((counts.get(1.0, 0) + 1) / (counts.get(0.0, 0) + 1)))
     if len(counts) < 2:
-        odds = (counts.get(1.0, 0) + 1) / (counts.get(0.0, 0) + 1)
-        return RuleModel({}, math.log(odds))
+        return share
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=1, featuresCol="x").fit(
         VectorAssembler(inputCols=names, outputCol="x").transform(rows))
     rules = list(dict.fromkeys(rule for tree in forest.trees for rule in tree_rules(tree._call_java("rootNode"), names)))
+    if not rules:
+        return share
     applied = rows.select("label", array_to_vector(F.array(*(holds(rule).cast("double") for rule in rules))).alias("x"))
     lasso = LogisticRegression(featuresCol="x", elasticNetParam=1.0, regParam=penalty, maxIter=100).fit(applied)
     weights = {rule: float(weight) for rule, weight in zip(rules, lasso.coefficients) if weight}

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -67,26 +68,37 @@ def weak_parts(text: str) -> tuple[list[Part], list[Part]]:
 
 
 def link(text: str, secrets: list[Part], context: list[Part], reach: int = REACH) -> set[Part]:
-    """Join weak secrets to the context parts within ``reach`` characters and the same paragraph; return both sides."""
-    context = sorted(context)
-    longest = max((part.end - part.start for part in context), default=0)
+    """Join weak secrets to the context parts within ``reach`` characters and the same paragraph; return both sides.
+
+    Parts of one kind never overlap, so each kind is in order of start and of end, and only its parts in reach are read.
+    """
     linked = set()
-    for secret in secrets:
-        at = bisect_left(context, (secret.start - reach - longest,))
-        while at < len(context) and context[at].start <= secret.end + reach:
-            part, at = context[at], at + 1
-            apart = part.start >= secret.end or part.end <= secret.start
-            near = part.end >= secret.start - reach
-            if apart and near and not PARAGRAPH.search(text, min(part.end, secret.end), max(part.start, secret.start)):
-                linked |= {secret, part}
+    for order in {part.order for part in context}:
+        parts = sorted(part for part in context if part.order == order)
+        ends = [part.end for part in parts]
+        for secret in secrets:
+            at = bisect_left(ends, secret.start - reach)
+            while at < len(parts) and parts[at].start <= secret.end + reach:
+                part, at = parts[at], at + 1
+                apart = part.start >= secret.end or part.end <= secret.start
+                if apart and not PARAGRAPH.search(text, min(part.end, secret.end), max(part.start, secret.start)):
+                    linked |= {secret, part}
     return linked
 
 
+def outside(parts: list[Part], taken: list[Part]) -> list[Part]:
+    """The parts that overlap none of those taken."""
+    taken = sorted(taken)
+    ends = list(accumulate((part.end for part in taken), max))
+    before = [bisect_left(taken, (part.end,)) for part in parts]  # how many of those taken start before the part ends
+    return [part for part, n in zip(parts, before) if not n or ends[n - 1] <= part.start]
+
+
 def scan(text: str) -> list[Part]:
     """All parts to report, by start and then kind. A weak part inside a certain one is left out."""
     certain = certain_parts(text)
     secrets, context = weak_parts(text)
-    secrets = [x for x in secrets if not any(x.start < y.end and y.start < x.end for y in certain)] if certain else secrets
+    secrets = outside(secrets, certain)
     keys = [part for part in certain if part.kind == "access"]
     linked = link(text, secrets, context + keys) if secrets else set()
     return sorted({*certain, *linked})
@@ -113,7 +125,6 @@ def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
             at = max(at, part.end)
         return ("".join(kept) + text[at:],)
 
-    columns = docs.columns
-    changed = add_text_columns(docs, "masked_text string", masked)
+    changed = add_text_columns(docs.select("text", F.struct("*").alias("_row")), "masked_text string", masked)
     text = F.when(F.col("text").isNotNull(), F.col("masked_text"))
-    return changed.withColumn("text", text).select(columns)
+    return changed.select(F.col("_row").withField("text", text).alias("_row")).select("_row.*")

@@ -1,7 +1,8 @@
 """Token ids of whole texts, as little-endian unsigned 32-bit bytes, from a tokenizer file.
 
 Encoding a text word by word and remembering the words is several times faster than encoding it whole, and
-gives the same ids: both vocabularies split text before each run of white space, so nothing spans the cut.
+gives the same ids: both vocabularies split text before each run of white space, so nothing spans the cut. Texts that
+name a special token are encoded whole.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ REMEMBERED_WORDS = 1_000_000
 #: A character that stands between words encoded in one call; words that hold it are encoded alone.
 MARK = "\x01"
 #: White space other than spaces and line ends: such texts are encoded whole.
-OTHER_SPACE = re.compile(r"[^\S \n]")
+OTHER_SPACE = r"[^\S \n]"
 WORDS = {True: re.compile(r"[ \n]*[^ \n]+|[ \n]+"), False: re.compile(r"[^ \n]+")}
 ONE_SPACE = re.compile(r"[ \n][^ \n]")
 
@@ -31,7 +32,9 @@ class TokenEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        special = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        whole = "|".join([OTHER_SPACE, *special])
+        self.whole = re.compile(whole, re.IGNORECASE)  # in any case, as lower-casing must not make a special token
         self.keeps_space = self.ids("a b") != self.ids("a  b")
         self.lowers = self.ids("A") == self.ids("a")
         self.mark = self.ids(" " + MARK)
@@ -49,9 +52,10 @@ class TokenEncoder:
         """The ids of each text; a null text counts as empty."""
         find = WORDS[self.keeps_space].findall
         texts = [text or "" for text in texts]
+        whole = [self.whole.search(text) is not None for text in texts]
         if self.lowers:  # the same ids, and fewer different words; bytes.lower() changes A-Z only
-            texts = [text.encode().lower().decode() for text in texts]
-        split = [None if OTHER_SPACE.search(text) else find(text) for text in texts]
+            texts = [text if alone else text.encode().lower().decode() for text, alone in zip(texts, whole)]
+        split = [None if alone else find(text) for text, alone in zip(texts, whole)]
         if len(self.words) > REMEMBERED_WORDS:
             self.words = {}
         self._learn({word for words in split if words for word in words}.difference(self.words))

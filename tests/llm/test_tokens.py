@@ -9,14 +9,14 @@ from tokenizers import Tokenizer
 
 from keelson.llm import packing, token_files, token_ids, token_totals
 
-TEXTS = ["Plain words, and a stop.", "two  spaces\n\n  and lines\n", "tab\tand other  space", "a\x01b \x01", "don't 1234 été É", "", " ", None, "x" * 5000]
+TEXTS = ["Plain words, and a stop.", "two  spaces\n\n  and lines\n", "tab\tand other  space", "a\x01b \x01", "don't 1234 été É", "", " ", None, "x" * 5000,
+         "a <|endoftext|> b", "A <|ENDOFTEXT|> b<|startoftext|>"]
 SCHEMA = "doc_id long, text string, n_tokens string"
 
 
 def tokenizer(name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     return path, lambda text: plain.encode(text or "", add_special_tokens=False).ids
 
 
