@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from keelson.functions.asof import asof_join
 from keelson.functions.mathx import clamp
 from keelson.functions.scan import ordered_fold
+from keelson.operators import entry_policy as policy
 from keelson.operators import signals as sg
 
 # Entry-gate settings: conviction floors by side, chop thresholds, minimum price divergence by time into
@@ -118,96 +119,87 @@ def first_entries(decisions: DataFrame) -> DataFrame:
     )
 
 
-# Policy-screen settings (second entry screen).
-POLICY_CONFIG = {
-    "streak_losses": 3, "streak_conv": 0.30, "conv_floor": 0.10, "max_drag": 0.03, "min_ev": 0.0,
-    "chase_price_1": 0.55, "chase_conv_1": 0.15, "chase_price_2": 0.65, "chase_conv_2": 0.25,
-    "late_secs": 240, "late_conv": 0.20,
-}
+def for_each_account(signals: DataFrame, accounts: DataFrame) -> DataFrame:
+    """One row for each signal and account of the desk, which has a handful."""
+    names = accounts.agg(F.collect_set("account").alias("_accounts"))
+    return signals.crossJoin(F.broadcast(names)).select("*", F.explode("_accounts").alias("account")).drop("_accounts")
+
 
+def policy_screen(decisions: DataFrame, streaks: DataFrame, polls: DataFrame, streak_losses: int = 3,
+                  streak_conviction: float = 0.30) -> DataFrame:
+    """Second screen of the observations that passed the entry gates, for each account.
 
-def policy_screen(decisions: DataFrame, streaks: DataFrame, wallet: DataFrame | None = None,
-                  cfg: dict | None = None) -> DataFrame:
-    """Second screen on gate-passing observations: after a run of same-side losses require higher
-    conviction and wallet agreement; then conviction floor, direction, chop, divergence, drag, expected
-    value, price chasing and a late-market floor. ``streaks`` is ``loss_streaks`` joined with result times
-    and sides (columns ``timestamp``, ``side``, ``side_streak``)."""
-    c = {**POLICY_CONFIG, **(cfg or {})}
-    d = decisions.withColumns({"_key": F.lit(1), "_u": F.unix_micros("ts")})
-    s = streaks.select(F.lit(1).alias("_key"), (F.col("timestamp") * 1_000_000).cast("bigint").alias("_su"),
-                       F.col("side").alias("streak_side"), "side_streak")
-    j = asof_join(d, s, ["_key"], "_u", "_su", ["streak_side", "side_streak"], name="_st")
-    if wallet is not None:
-        j = j.join(wallet.select(F.col("slug"), F.col("obs_id"), F.col("direction").alias("wallet_dir")),
-                   ["slug", "obs_id"], "left")
-    else:
-        j = j.withColumn("wallet_dir", F.lit(None).cast("string"))
-    side = F.col("signal_side")
-    conv = F.col("conviction")
+    After ``streak_losses`` losses in a row on the signal's side an account needs ``streak_conviction`` and no tracked
+    wallet against it. Then come the floors for conviction, choppy markets, distance from even, drag and expected value,
+    prices above even, and real money. ``streaks`` is ``loss_streaks`` with the time and side of each result.
+    """
+    d = decisions.filter("passed").withColumn("_u", F.unix_micros("ts"))
+    opposed = policy.opposing_wallets(d.select(F.col("obs_id").alias("id"), "slug", F.col("signal_side").alias("side"), F.col("_u").alias("us")), polls)
+    d = d.join(opposed.withColumnRenamed("id", "obs_id"), "obs_id", "left")
+    s = streaks.select("account", (F.col("timestamp") * 1_000_000).cast("bigint").alias("_su"), "id", F.col("side").alias("streak_side"), "side_streak")
+    j = asof_join(for_each_account(d, s), s, ["account"], "_u", "_su", ["id", "streak_side", "side_streak"], name="_st")
+    side, conv, edge, into = F.col("signal_side"), F.col("conviction"), F.col("edge"), F.col("time_into")
     ask = F.when(side == "UP", F.col("up_ask")).otherwise(F.col("down_ask"))
-    drag = F.col("up_ask") + F.col("down_ask") - 1
+    drag = F.round(F.col("up_ask") + F.col("down_ask") - 1, 9)
     p_side = F.when(side == "UP", F.col("p_raw")).otherwise(1 - F.col("p_raw"))
-    ev = p_side - ask * (1 + sg.taker_fee(ask) / ask) - 0.0021
-    streaked = (F.coalesce(F.col("_st.side_streak"), F.lit(0)) >= c["streak_losses"]) & (F.col("_st.streak_side") == side)
+    ev = p_side - ask / (1 - sg.taker_fee(ask) / ask) - 0.0021
+    from_even = F.abs(F.coalesce(F.col("q_mid"), F.lit(0.5)) - 0.5)
+    streak = F.when(F.col("_st.streak_side") == side, F.col("_st.side_streak")).otherwise(0)
     reason = (
-        F.when(~F.col("passed"), F.lit("entry gate"))
-        .when(streaked & ((conv < c["streak_conv"]) | ~F.coalesce(F.col("wallet_dir") == side, F.lit(False))),
-              F.lit("loss streak"))
-        .when(conv < c["conv_floor"], F.lit("conviction"))
-        .when(side == "NONE", F.lit("direction"))
-        .when((F.col("regime") == "CHOP") & (conv < 0.15), F.lit("chop"))
-        .when(F.abs(F.col("q_mid") - 0.5) < 0.01, F.lit("divergence"))
-        .when(drag > c["max_drag"], F.lit("drag"))
-        .when(ev < c["min_ev"], F.lit("expected value"))
-        .when((ask > c["chase_price_2"]) & (conv < c["chase_conv_2"]), F.lit("price chase high"))
-        .when((ask > c["chase_price_1"]) & (conv < c["chase_conv_1"]), F.lit("price chase"))
-        .when((F.col("time_into") > c["late_secs"]) & (conv < c["late_conv"]), F.lit("late floor"))
-        .otherwise(F.lit("pass"))
+        F.when((streak >= streak_losses) & ((conv < streak_conviction) | F.col("opposed_share").isNotNull()), "loss streak")
+        .when(conv < policy.side_floor(side), "conviction")
+        .when(side == "NONE", "direction")
+        .when((F.col("regime") == "CHOP") & (conv < 0.03) & (edge < 0.01) & (from_even < 0.04), "chop")
+        .when((into >= 45) & (from_even < 0.01) & (conv < 0.15) & (edge < 0.04), "divergence")
+        .when(drag > policy.MAX_DRAG, "drag")
+        .when(ev <= F.when(ask > 0.55, 0.01).otherwise(0.005), "expected value")
+        .when(policy.chased(ask, conv, into), "price chase")
+        .when(conv < policy.live_floor(into), "live floor")
+        .otherwise("pass")
     )
-    return j.select("obs_id", "slug", "ts", "signal_side", "conviction", drag.alias("drag"), ev.alias("ev"),
-                    F.col("_st.side_streak").alias("side_streak"), "wallet_dir", reason.alias("screen"))
+    return j.select("obs_id", "account", "slug", "ts", "signal_side", "conviction", drag.alias("drag"), ev.alias("ev"),
+                    streak.alias("side_streak"), "opposed_share", reason.alias("screen"))
 
 
 # ---------------------------------------------------------------- sizing
 
 
-def kelly_budget(signals: DataFrame, balances: DataFrame, max_bet: float = 25.0, max_share: float = 0.25,
+def kelly_budget(signals: DataFrame, balances: DataFrame, max_bet: float = 5.0, max_share: float = 0.25,
                  min_bet: float = 1.01) -> DataFrame:
-    """Stake per signal from quarter Kelly on the latest desk bankroll, capped and damped for drag.
+    """Stake per signal and account: quarter Kelly on the account's latest cash, at least ``min_bet`` and at most
+    ``max_bet`` and ``max_share`` of the cash, less with drag and for prices near even at low conviction.
 
-    ``signals`` needs signal_side, conviction, p_raw, up/down bid and ask; ``balances`` the cash readings.
+    ``signals`` needs signal_side, conviction, the model's probabilities and both asks; ``balances`` the cash readings.
+    Signals without a side, with too little conviction or too much drag, and accounts without cash readings, are skipped.
     """
-    s = signals.withColumns({"_key": F.lit(1), "_u": F.unix_micros("ts")})
-    b = balances.select(F.lit(1).alias("_key"), (F.col("timestamp") * 1_000_000).cast("bigint").alias("_bu"),
-                        F.col("cash").alias("bankroll"))
-    j = asof_join(s, b, ["_key"], "_u", "_bu", ["bankroll"], name="_b")
-    side = F.col("signal_side")
+    b = balances.filter("cash is not null").select(
+        "account", (F.col("timestamp") * 1_000_000).cast("bigint").alias("_bu"), "id", F.col("cash").alias("bankroll"))
+    s = for_each_account(signals.withColumn("_u", F.unix_micros("ts")), b)
+    j = asof_join(s, b, ["account"], "_u", "_bu", ["id", "bankroll"], name="_b")
+    side, conv = F.col("signal_side"), F.col("conviction")
     ask = F.when(side == "UP", F.col("up_ask")).otherwise(F.col("down_ask"))
     cost = ask / (1 - sg.taker_fee(ask) / ask)
-    p = clamp(F.when(side == "UP", F.col("p_raw")).otherwise(1 - F.col("p_raw")), 0.5, 0.8)
-    kelly = clamp((p - cost) / (1 - cost), 0.0, 1.0)
-    drag = F.col("up_ask") + F.col("down_ask") - 1
+    p_up = F.coalesce("p_smooth", "p_raw")
+    p = clamp(F.when(side == "UP", p_up).otherwise(1 - p_up), 0.5, 0.8)
+    kelly = F.when(cost < 1, clamp((p - cost) / (1 - cost), 0.0, 1.0)).otherwise(0.0)
+    drag = F.round(F.col("up_ask") + F.col("down_ask") - 1, 9)
     bank = F.col("_b.bankroll")
-    damp = F.when(drag > 0.03, 0.5).when(drag > 0.02, 0.75).otherwise(1.0) * F.when(
-        F.abs(ask - 0.5) < 0.03, 0.8).otherwise(1.0)
-    raw = 0.25 * kelly * bank * damp
-    budget = F.least(F.greatest(raw, F.lit(min_bet)), F.lit(max_bet), max_share * bank)
-    skip = (side == "NONE") | (F.col("conviction") < 0.03) | (drag > 0.05) | bank.isNull() | (kelly <= 0)
-    return j.select("obs_id", "slug", "ts", "signal_side", kelly.alias("kelly"), bank.alias("bankroll"),
-                    F.when(skip, F.lit(0.0)).otherwise(budget).alias("budget"),
-                    F.when(skip, "SKIP").otherwise("BET").alias("action"))
+    for_drag = F.when(drag > 0.015, F.greatest(F.lit(0.35), 1 - (drag - 0.015) / 0.035)).otherwise(1.0)
+    near_even = F.when(ask.between(0.50, 0.58) & (conv < 0.15), 0.5).when((ask > 0.58) & (ask <= 0.65) & (conv < 0.25), 0.6).otherwise(1.0)
+    budget = F.least(F.greatest(0.25 * kelly * bank, F.lit(min_bet)), F.lit(max_bet), max_share * bank) * for_drag * near_even
+    bet = F.coalesce((side != "NONE") & (conv >= 0.03) & (drag <= 0.05) & (bank > 0) & ask.isNotNull(), F.lit(False))
+    return j.select("obs_id", "account", "slug", "ts", "signal_side", kelly.alias("kelly"), bank.alias("bankroll"),
+                    F.when(bet, F.round(budget, 2)).otherwise(0.0).alias("budget"), F.when(bet, "BET").otherwise("SKIP").alias("action"))
 
 
 def exposure_sizing(budgets: DataFrame, open_cost: DataFrame, streaks: DataFrame, quality: DataFrame,
                     max_open_share: float = 0.40) -> DataFrame:
-    """Cap each stake by 40% of bankroll less open cost, scale by the loss streak, halve it between 01:00
-    and 03:00 New York after 2 losses in the last 4 results, and again when quote quality is below 0.5."""
-    b = budgets.withColumns({"_key": F.lit(1), "_u": F.unix_micros("ts")})
-    oc = open_cost.select(F.lit(1).alias("_key"), "_ou", "open_cost")
-    j = asof_join(b, oc, ["_key"], "_u", "_ou", ["open_cost"], name="_oc")
-    st = streaks.select(F.lit(1).alias("_key"), (F.col("timestamp") * 1_000_000).cast("bigint").alias("_su"),
-                        "loss_streak", "recent_losses")
-    j = asof_join(j, st, ["_key"], "_u", "_su", ["loss_streak", "recent_losses"], name="_ls")
+    """Cap each stake by 40% of the account's bankroll less its open cost, scale by its loss streak, halve it between
+    01:00 and 03:00 New York after 2 losses in the last 4 results, and again when quote quality is below 0.5."""
+    b = budgets.withColumn("_u", F.unix_micros("ts"))
+    j = asof_join(b, open_cost, ["account"], "_u", "_ou", ["id", "open_cost"], name="_oc")
+    st = streaks.select("account", (F.col("timestamp") * 1_000_000).cast("bigint").alias("_su"), "id", "loss_streak", "recent_losses")
+    j = asof_join(j, st, ["account"], "_u", "_su", ["id", "loss_streak", "recent_losses"], name="_ls")
     j = j.join(quality.select("obs_id", F.col("score").alias("quality")), "obs_id", "left")
     room = F.greatest(F.lit(0.0), max_open_share * F.col("bankroll") - F.coalesce(F.col("_oc.open_cost"), F.lit(0.0)))
     ls = F.coalesce(F.col("_ls.loss_streak"), F.lit(0))
@@ -217,7 +209,7 @@ def exposure_sizing(budgets: DataFrame, open_cost: DataFrame, streaks: DataFrame
     stake = F.least(F.col("budget"), room) * scale
     stake = F.when(night, stake * 0.5).otherwise(stake)
     stake = F.when(F.coalesce(F.col("quality"), F.lit(1.0)) < 0.5, stake * 0.5).otherwise(stake)
-    return j.select("obs_id", "slug", "ts", "budget", F.col("_oc.open_cost").alias("open_cost"),
+    return j.select("obs_id", "account", "slug", "ts", "budget", F.col("_oc.open_cost").alias("open_cost"),
                     ls.alias("loss_streak"), "quality", stake.alias("stake"))
 
 

@@ -101,25 +101,27 @@ def position_path(m: DataFrame, lag_from_s: int = 15, lag_to_s: int = 30) -> Dat
     )
 
 
-def exit_flags(path: DataFrame, features: DataFrame, lock_secs: float = 30.0, stale_ms: float = 1500.0,
-               quote_age_ms: DataFrame | None = None) -> DataFrame:
+def exit_flags(path: DataFrame, features: DataFrame, lock_secs: float = 30.0, stale_ms: float = 1500.0) -> DataFrame:
     """Hold-to-settle exit policy per mark: LOCK near the end, TAKE_PROFIT when profitable with a near-
-    certain bid or when the model confidently favours the other side in the market's last 90 seconds, otherwise
-    HOLD; stale quotes block an exit."""
+    certain bid or when the model confidently favours the other side in the market's last 90 seconds, otherwise HOLD.
+
+    Where a mark has no bid, the position's last bid counts, with its age; one older than ``stale_ms`` blocks an exit.
+    """
     conv = sg.conviction(sg.regime(features)).select("obs_id", "conviction", "signal_side")
-    p = path.join(conv, "obs_id", "left")
     keys = ["account", "slug", "side"]
+    so_far = Window.partitionBy(*keys).orderBy("ts", "obs_id").rowsBetween(Window.unboundedPreceding, 0)
+    quote = F.last(F.when(F.col("bid") > 0, F.struct("bid", F.unix_micros("ts").alias("at"))), ignorenulls=True).over(so_far)
+    p = path.withColumn("_quote", quote).withColumns({
+        "bid": F.col("_quote.bid"), "quote_age_ms": (F.unix_micros("ts") - F.col("_quote.at")) / 1000,
+        "bid_pnl": F.col("shares") * F.coalesce(F.col("_quote.bid"), F.lit(0.0)) - F.col("cost")}).join(conv, "obs_id", "left")
     flipped = (F.col("signal_side") != F.col("side")) & (F.col("signal_side") != "NONE") & (F.col("conviction") >= 0.15)
-    p = p.withColumn("_flip90", F.coalesce(flipped & (F.col("secs_left") <= 90), F.lit(False)))
-    age = F.lit(0.0) if quote_age_ms is None else F.col("quote_age_ms")
-    profitable = F.col("bid_pnl") > 0
     flag = (
         F.when(F.col("secs_left") < lock_secs, "LOCK")
-        .when(age > stale_ms, "HOLD")
-        .when(profitable & (((F.col("bid") >= 0.95) & (F.col("secs_left") > 120)) | F.col("_flip90")), "TAKE_PROFIT")
+        .when(F.col("quote_age_ms") > stale_ms, "HOLD")
+        .when((F.col("bid_pnl") > 0) & (((F.col("bid") >= 0.95) & (F.col("secs_left") > 120)) | (flipped & (F.col("secs_left") <= 90))), "TAKE_PROFIT")
         .otherwise("HOLD")
     )
-    return p.select(*keys, "obs_id", "ts", "secs_left", "bid", "bid_pnl", "conviction", flag.alias("flag"))
+    return p.select(*keys, "obs_id", "ts", "secs_left", "bid", "quote_age_ms", "bid_pnl", "conviction", flag.alias("flag"))
 
 
 def scalp_exit_flags(path: DataFrame) -> DataFrame:

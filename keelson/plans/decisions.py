@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from keelson.functions.asof import asof_join
 from keelson.operators import decisions as dc
+from keelson.operators import entry_policy as policy
 from keelson.operators import events as ev
 from keelson.operators import ledger as lg
 from keelson.operators import positions as ps
@@ -41,7 +42,11 @@ def _streaks_with_time(spark, folder) -> DataFrame:
 
 def policy_screen(spark, folder):
     gates = entry_gates(spark, folder)
-    return dc.policy_screen(gates, _streaks_with_time(spark, folder))
+    return dc.policy_screen(gates, _streaks_with_time(spark, folder), _events(spark, folder, "wallet_poll"))
+
+
+def entry_policy_audit(spark, folder):
+    return policy.audit_entries(trading.parsed_ledger(spark, folder), _events(spark, folder, "wallet_poll"))
 
 
 def first_entries(spark, folder):
@@ -71,7 +76,7 @@ def kelly_budget(spark, folder):
 
 
 def _open_cost(spark, folder) -> DataFrame:
-    """Desk-wide open cost after each fill: running sum of the change in each position's cost."""
+    """An account's open cost after each fill: running sum of the change in each position's cost."""
     from pyspark.sql import Window
 
     from keelson.functions import running
@@ -79,11 +84,10 @@ def _open_cost(spark, folder) -> DataFrame:
     fills = _events(spark, folder, "fill")
     inv = rk.inventory(fills).join(fills.select("id", "timestamp"), "id")
     w = Window.partitionBy("account", "slug", "side").orderBy("timestamp", "id")
-    delta = inv.withColumns({"_d": F.col("cost") - F.coalesce(F.lag("cost").over(w), F.lit(0.0)), "_desk": F.lit(1)})
-    # The desk-wide running total is carried across hourly blocks instead of one global ordering.
-    total = running.sequence(delta, ["_desk"], ["timestamp", "id"], F.floor(F.col("timestamp") / 3600),
+    delta = inv.withColumns({"_d": F.col("cost") - F.coalesce(F.lag("cost").over(w), F.lit(0.0))})
+    total = running.sequence(delta, ["account"], ["timestamp", "id"], F.floor(F.col("timestamp") / 3600),
                              sums={"cost": F.col("_d")})
-    return total.select((F.col("timestamp") * 1_000_000).cast("bigint").alias("_ou"),
+    return total.select("account", "id", (F.col("timestamp") * 1_000_000).cast("bigint").alias("_ou"),
                         F.col("run_cost").alias("open_cost"))
 
 
