@@ -94,7 +94,7 @@ def score_documents(docs: DataFrame, model: RuleModel) -> DataFrame:
     """Add ``score`` (0 to 1) to every document; null texts are scored as empty ones."""
     names = features()
     columns = [F.col(f"`{name}`") for name in docs.columns if name.lower() != "score"]
-    counted = add_text_statistics(docs.select(*columns, F.struct(*columns).alias("_row")))
+    counted = add_text_statistics(docs.select("text", F.struct(*columns).alias("_row")))
     rated = counted.select("_row", *(value.alias(name) for name, value in names.items()))
     # as a generator's output, so that a filter on the score isn't rewritten as one on the text, with every step repeated
     return rated.select("_row", F.explode(F.array(model.score())).alias("score")).select("_row.*", "score")
