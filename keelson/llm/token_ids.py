@@ -19,7 +19,7 @@ REMEMBERED_WORDS = 1_000_000
 #: A character that stands between words encoded in one call; words that hold it are encoded alone.
 MARK = "\x01"
 #: White space other than spaces and line ends: such texts are encoded whole.
-OTHER_SPACE = r"[^\S \n]"
+OTHER_SPACE = re.compile(r"[^\S \n]")
 WORDS = {True: re.compile(r"[ \n]*[^ \n]+|[ \n]+"), False: re.compile(r"[^ \n]+")}
 ONE_SPACE = re.compile(r"[ \n][^ \n]")
 
@@ -33,8 +33,8 @@ class TokenEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         special = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
-        whole = "|".join([OTHER_SPACE, *special])
-        self.whole = re.compile(whole, re.IGNORECASE)  # in any case, as lower-casing must not make a special token
+        # in any case, as lower-casing must not make a special token; (?!) is found nowhere
+        self.special = re.compile("|".join(special) or "(?!)", re.IGNORECASE)
         self.keeps_space = self.ids("a b") != self.ids("a  b")
         self.lowers = self.ids("A") == self.ids("a")
         self.mark = self.ids(" " + MARK)
@@ -52,7 +52,7 @@ class TokenEncoder:
         """The ids of each text; a null text counts as empty."""
         find = WORDS[self.keeps_space].findall
         texts = [text or "" for text in texts]
-        whole = [self.whole.search(text) is not None for text in texts]
+        whole = [bool(OTHER_SPACE.search(text) or self.special.search(text)) for text in texts]
         if self.lowers:  # the same ids, and fewer different words; bytes.lower() changes A-Z only
             texts = [text if alone else text.encode().lower().decode() for text, alone in zip(texts, whole)]
         split = [None if alone else find(text) for text, alone in zip(texts, whole)]
