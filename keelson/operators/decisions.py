@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keelson.functions.asof import asof_join
+from keelson.functions.asof import asof_each
 from keelson.functions.mathx import clamp
 from keelson.functions.scan import ordered_fold
 from keelson.operators import entry_policy as policy
@@ -119,12 +119,6 @@ def first_entries(decisions: DataFrame) -> DataFrame:
     )
 
 
-def for_each_account(signals: DataFrame, accounts: DataFrame) -> DataFrame:
-    """One row for each signal and account of the desk, which has a handful."""
-    names = accounts.agg(F.collect_set("account").alias("_accounts"))
-    return signals.crossJoin(F.broadcast(names)).select("*", F.explode("_accounts").alias("account")).drop("_accounts")
-
-
 def policy_screen(decisions: DataFrame, streaks: DataFrame, polls: DataFrame, streak_losses: int = 3,
                   streak_conviction: float = 0.30) -> DataFrame:
     """Second screen of the observations that passed the entry gates, for each account.
@@ -137,17 +131,14 @@ def policy_screen(decisions: DataFrame, streaks: DataFrame, polls: DataFrame, st
     opposed = policy.opposing_wallets(d.select(F.col("obs_id").alias("id"), "slug", F.col("signal_side").alias("side"), F.col("_u").alias("us")), polls)
     d = d.join(opposed.withColumnRenamed("id", "obs_id"), "obs_id", "left")
     s = streaks.select("account", (F.col("timestamp") * 1_000_000).cast("bigint").alias("_su"), "id", F.col("side").alias("streak_side"), "side_streak")
-    j = asof_join(for_each_account(d, s), s, ["account"], "_u", "_su", ["id", "streak_side", "side_streak"], name="_st")
     side, conv, edge, into = F.col("signal_side"), F.col("conviction"), F.col("edge"), F.col("time_into")
     ask = F.when(side == "UP", F.col("up_ask")).otherwise(F.col("down_ask"))
     drag = F.round(F.col("up_ask") + F.col("down_ask") - 1, 9)
     p_side = F.when(side == "UP", F.col("p_raw")).otherwise(1 - F.col("p_raw"))
     ev = p_side - ask / (1 - sg.taker_fee(ask) / ask) - 0.0021
     from_even = F.abs(F.coalesce(F.col("q_mid"), F.lit(0.5)) - 0.5)
-    streak = F.when(F.col("_st.streak_side") == side, F.col("_st.side_streak")).otherwise(0)
-    reason = (
-        F.when((streak >= streak_losses) & ((conv < streak_conviction) | F.col("opposed_share").isNotNull()), "loss streak")
-        .when(conv < policy.side_floor(side), "conviction")
+    floors = (
+        F.when(conv < policy.side_floor(side), "conviction")
         .when(side == "NONE", "direction")
         .when((F.col("regime") == "CHOP") & (conv < 0.03) & (edge < 0.01) & (from_even < 0.04), "chop")
         .when((into >= 45) & (from_even < 0.01) & (conv < 0.15) & (edge < 0.04), "divergence")
@@ -157,25 +148,29 @@ def policy_screen(decisions: DataFrame, streaks: DataFrame, polls: DataFrame, st
         .when(conv < policy.live_floor(into), "live floor")
         .otherwise("pass")
     )
-    return j.select("obs_id", "account", "slug", "ts", "signal_side", "conviction", drag.alias("drag"), ev.alias("ev"),
-                    streak.alias("side_streak"), "opposed_share", reason.alias("screen"))
+    d = d.select("obs_id", "slug", "ts", "_u", "signal_side", "conviction", drag.alias("drag"), ev.alias("ev"), "opposed_share", floors.alias("_floors"))
+    j = asof_each(d, {"_st": (s, "_su", ["id", "streak_side", "side_streak"])}, "account", "_u")
+    streak = F.when(F.col("_st.streak_side") == side, F.col("_st.side_streak")).otherwise(0)
+    lost = (streak >= streak_losses) & ((conv < streak_conviction) | F.col("opposed_share").isNotNull())
+    return j.select("obs_id", "account", "slug", "ts", "signal_side", "conviction", "drag", "ev", streak.alias("side_streak"), "opposed_share",
+                    F.when(lost, "loss streak").otherwise(F.col("_floors")).alias("screen"))
 
 
 # ---------------------------------------------------------------- sizing
 
 
-def kelly_budget(signals: DataFrame, balances: DataFrame, max_bet: float = 5.0, max_share: float = 0.25,
-                 min_bet: float = 1.01) -> DataFrame:
+def kelly_budget(signals: DataFrame, balances: DataFrame, max_bet: float = 5.0, max_share: float = 0.25, min_bet: float = 1.01,
+                 states: dict[str, tuple[DataFrame, str, list[str]]] | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Stake per signal and account: quarter Kelly on the account's latest cash, at least ``min_bet`` and at most
     ``max_bet`` and ``max_share`` of the cash, less with drag and for prices near even at low conviction.
 
     ``signals`` needs signal_side, conviction, the model's probabilities and both asks; ``balances`` the cash readings.
     Signals without a side, with too little conviction or too much drag, and accounts without cash readings, are skipped.
+    ``states`` are further figures of the accounts to look up at the signal's time, as ``asof_each`` takes them; they and the
+    signals' columns in ``keep`` are added to the result.
     """
     b = balances.filter("cash is not null").select(
         "account", (F.col("timestamp") * 1_000_000).cast("bigint").alias("_bu"), "id", F.col("cash").alias("bankroll"))
-    s = for_each_account(signals.withColumn("_u", F.unix_micros("ts")), b)
-    j = asof_join(s, b, ["account"], "_u", "_bu", ["id", "bankroll"], name="_b")
     side, conv = F.col("signal_side"), F.col("conviction")
     ask = F.when(side == "UP", F.col("up_ask")).otherwise(F.col("down_ask"))
     cost = ask / (1 - sg.taker_fee(ask) / ask)
@@ -183,34 +178,40 @@ def kelly_budget(signals: DataFrame, balances: DataFrame, max_bet: float = 5.0,
     p = clamp(F.when(side == "UP", p_up).otherwise(1 - p_up), 0.5, 0.8)
     kelly = F.when(cost < 1, clamp((p - cost) / (1 - cost), 0.0, 1.0)).otherwise(0.0)
     drag = F.round(F.col("up_ask") + F.col("down_ask") - 1, 9)
-    bank = F.col("_b.bankroll")
     for_drag = F.when(drag > 0.015, F.greatest(F.lit(0.35), 1 - (drag - 0.015) / 0.035)).otherwise(1.0)
     near_even = F.when(ask.between(0.50, 0.58) & (conv < 0.15), 0.5).when((ask > 0.58) & (ask <= 0.65) & (conv < 0.25), 0.6).otherwise(1.0)
-    budget = F.least(F.greatest(0.25 * kelly * bank, F.lit(min_bet)), F.lit(max_bet), max_share * bank) * for_drag * near_even
-    bet = F.coalesce((side != "NONE") & (conv >= 0.03) & (drag <= 0.05) & (bank > 0) & ask.isNotNull(), F.lit(False))
-    return j.select("obs_id", "account", "slug", "ts", "signal_side", kelly.alias("kelly"), bank.alias("bankroll"),
-                    F.when(bet, F.round(budget, 2)).otherwise(0.0).alias("budget"), F.when(bet, "BET").otherwise("SKIP").alias("action"))
+    sound = (side != "NONE") & (conv >= 0.03) & (drag <= 0.05) & ask.isNotNull()
+    s = signals.select("obs_id", "slug", "ts", F.unix_micros("ts").alias("_u"), "signal_side", kelly.alias("kelly"), for_drag.alias("_for_drag"),
+                       near_even.alias("_near_even"), sound.alias("_sound"), *keep)
+    j = asof_each(s, {"_b": (b, "_bu", ["id", "bankroll"]), **(states or {})}, "account", "_u")
+    bank = F.col("_b.bankroll")
+    budget = F.least(F.greatest(0.25 * F.col("kelly") * bank, F.lit(min_bet)), F.lit(max_bet), max_share * bank) * F.col("_for_drag") * F.col("_near_even")
+    bet = F.coalesce(F.col("_sound") & (bank > 0), F.lit(False))
+    return j.select("obs_id", "account", "slug", "ts", "signal_side", "kelly", bank.alias("bankroll"), F.when(bet, F.round(budget, 2)).otherwise(0.0).alias("budget"),
+                    F.when(bet, "BET").otherwise("SKIP").alias("action"), *(states or {}), *keep)
 
 
-def exposure_sizing(budgets: DataFrame, open_cost: DataFrame, streaks: DataFrame, quality: DataFrame,
-                    max_open_share: float = 0.40) -> DataFrame:
-    """Cap each stake by 40% of the account's bankroll less its open cost, scale by its loss streak, halve it between
-    01:00 and 03:00 New York after 2 losses in the last 4 results, and again when quote quality is below 0.5."""
-    b = budgets.withColumn("_u", F.unix_micros("ts"))
-    j = asof_join(b, open_cost, ["account"], "_u", "_ou", ["id", "open_cost"], name="_oc")
+def account_states(open_cost: DataFrame, streaks: DataFrame) -> dict[str, tuple[DataFrame, str, list[str]]]:
+    """What ``exposure_sizing`` needs to know of each account besides its cash, for ``kelly_budget`` to look up."""
     st = streaks.select("account", (F.col("timestamp") * 1_000_000).cast("bigint").alias("_su"), "id", "loss_streak", "recent_losses")
-    j = asof_join(j, st, ["account"], "_u", "_su", ["id", "loss_streak", "recent_losses"], name="_ls")
-    j = j.join(quality.select("obs_id", F.col("score").alias("quality")), "obs_id", "left")
-    room = F.greatest(F.lit(0.0), max_open_share * F.col("bankroll") - F.coalesce(F.col("_oc.open_cost"), F.lit(0.0)))
-    ls = F.coalesce(F.col("_ls.loss_streak"), F.lit(0))
+    return {"exposure": (open_cost, "_ou", ["id", "open_cost"]), "streak": (st, "_su", ["id", "loss_streak", "recent_losses"])}
+
+
+def exposure_sizing(budgets: DataFrame, max_open_share: float = 0.40) -> DataFrame:
+    """Cap each stake by 40% of the account's bankroll less its open cost, scale by its loss streak, halve it between
+    01:00 and 03:00 New York after 2 losses in the last 4 results, and again when quote quality is below 0.5.
+
+    ``budgets`` is ``kelly_budget`` with the ``account_states`` and each signal's ``quality``."""
+    room = F.greatest(F.lit(0.0), max_open_share * F.col("bankroll") - F.coalesce(F.col("exposure.open_cost"), F.lit(0.0)))
+    ls = F.coalesce(F.col("streak.loss_streak"), F.lit(0))
     scale = F.when(ls <= 0, 1.0).when(ls == 1, 0.85).when(ls == 2, 0.75).when(ls == 3, 0.65).otherwise(0.5)
     hour = F.hour(F.from_utc_timestamp("ts", "America/New_York"))
-    night = (hour >= 1) & (hour < 3) & (F.coalesce(F.col("_ls.recent_losses"), F.lit(0)) >= 2)
+    night = (hour >= 1) & (hour < 3) & (F.coalesce(F.col("streak.recent_losses"), F.lit(0)) >= 2)
     stake = F.least(F.col("budget"), room) * scale
     stake = F.when(night, stake * 0.5).otherwise(stake)
     stake = F.when(F.coalesce(F.col("quality"), F.lit(1.0)) < 0.5, stake * 0.5).otherwise(stake)
-    return j.select("obs_id", "account", "slug", "ts", "budget", F.col("_oc.open_cost").alias("open_cost"),
-                    ls.alias("loss_streak"), "quality", stake.alias("stake"))
+    return budgets.select("obs_id", "account", "slug", "ts", "budget", F.col("exposure.open_cost").alias("open_cost"),
+                          ls.alias("loss_streak"), "quality", stake.alias("stake"))
 
 
 def empirical_kelly(results: DataFrame, candidates: DataFrame, min_trades: int = 5) -> DataFrame:

@@ -93,7 +93,6 @@ def _open_cost(spark, folder) -> DataFrame:
 
 def exposure_sizing(spark, folder):
     f = dc.gate_inputs(_features(spark, folder))
-    budgets = dc.kelly_budget(f, _events(spark, folder, "balance"))
     st = _streaks_with_time(spark, folder)
     from pyspark.sql import Window
 
@@ -102,8 +101,10 @@ def exposure_sizing(spark, folder):
     recent = rk.settled_results(parsed).select(
         "id", F.sum((F.col("pnl") <= 0).cast("int")).over(w).alias("recent_losses"))
     st = st.join(recent, "id")
-    quality = sg.quote_quality(_features(spark, folder))
-    return dc.exposure_sizing(budgets, _open_cost(spark, folder), st, quality)
+    quality = sg.quote_quality(_features(spark, folder)).select("obs_id", F.col("score").alias("quality"))
+    budgets = dc.kelly_budget(f.join(quality, "obs_id", "left"), _events(spark, folder, "balance"),
+                              states=dc.account_states(_open_cost(spark, folder), st), keep=("quality",))
+    return dc.exposure_sizing(budgets)
 
 
 def empirical_kelly(spark, folder):

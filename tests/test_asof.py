@@ -14,3 +14,21 @@ def test_latest_row_is_found_however_old(spark):
                        ["k"], "lt", "rt", ["v"])
     found = {row["id"]: row["_asof"] and row["_asof"]["v"] for row in joined.collect()}
     assert found == {i: max((v for key, rt, v in right if key == k and None not in (rt, lt) and rt <= lt), default=None) for i, k, lt in left}
+
+
+def test_each_key_has_its_latest_rows_of_every_side(spark):
+    from keelson.functions.asof import asof_each
+
+    minute = 60_000_000
+    left = [(1, 5), (2, 2 * minute), (3, 2 * minute + 7), (4, 9 * minute), (5, None), (6, -3)]
+    cash = [("a", 5, 1), ("a", 5, 2), ("a", 2 * minute + 1, 3), ("b", 2 * minute, 4), ("b", 7 * minute, 5), (None, 0, 6)]
+    cost = [("a", 4, 7), ("a", 2 * minute + 7, 8), ("c", 0, 9)]  # c has no cash
+    sides = {name: (spark.createDataFrame(rows, f"account string, at long, {name}_value long"), "at", [f"{name}_value"]) for name, rows in (("cash", cash), ("cost", cost))}
+
+    def latest(rows, account, at):
+        known = [(us, value) for name, us, value in rows if name == account and at is not None and us <= at]
+        return max(known)[1] if known else None
+
+    found = asof_each(spark.createDataFrame(left, "id long, us long"), sides, "account", "us").select("id", "account", "cash.cash_value", "cost.cost_value")
+    expected = [(i, account, latest(cash, account, at), latest(cost, account, at)) for i, at in left for account in "ab"]
+    assert sorted(map(tuple, found.collect())) == expected

@@ -19,6 +19,12 @@ def at(second):
     return dt.datetime.fromtimestamp(START + second, dt.UTC)
 
 
+def multiplied_last(found):
+    """Whether rows are multiplied by accounts in the last join, after everything that sorts or shuffles them."""
+    top = found._jdf.queryExecution().optimizedPlan().toString().split("Join")[0]
+    return not any(step in top for step in ("Window", "Generate", "Sort", "Aggregate"))
+
+
 def test_first_broken_rule_of_each_buy(spark):
     cases = [  # seconds into the market, side, conviction, up price, down price
         ("no_side", 5, None, 0.5, 0.5, 0.5), ("conviction", 5, "UP", None, 0.5, 0.5), ("conviction", 5, "DOWN", 0.035, 0.5, 0.5),
@@ -46,7 +52,8 @@ def test_screen_reaches_each_floor_for_each_account(spark):
                                         "q_mid double, up_ask double, down_ask double, p_raw double, regime string, passed boolean")
     streaks = spark.createDataFrame([(1, "a", START, "UP", 3), (2, "b", START, "UP", 2), (3, "b", START + 900, "UP", 3)],
                                     "id long, account string, timestamp double, side string, side_streak int")
-    found = {(row["account"], row["obs_id"]): row["screen"] for row in decisions.policy_screen(gates, streaks, polls(spark)).collect()}
+    screened = decisions.policy_screen(gates, streaks, polls(spark))
+    found = {(row["account"], row["obs_id"]): row["screen"] for row in screened.collect()}
     expected = {("a", i): case[0] for i, case in enumerate(cases)}
     assert found == expected | {("b", i): "pass" if reason == "loss streak" else reason for (_, i), reason in expected.items()}
 
@@ -58,12 +65,26 @@ def test_stakes_follow_the_cash_of_each_account(spark):
         "obs_id long, slug string, ts timestamp, signal_side string, conviction double, p_smooth double, p_raw double, up_ask double, down_ask double")
     balances = spark.createDataFrame([(1, "rich", START, 1000.0), (2, "poor", START, 500.0), (3, "poor", START + 5, 8.0), (4, "late", START + 50, 9.0)],
                                      "id long, account string, timestamp double, cash double")
-    found = {(row["account"], row["obs_id"]): row["budget"] for row in decisions.kelly_budget(signals, balances).collect()}
+    budgets = decisions.kelly_budget(signals, balances)
+    found = {(row["account"], row["obs_id"]): row["budget"] for row in budgets.collect()}
     assert {i: found["rich", i] for i in range(1, 7)} == {1: 5.0, 2: 2.5, 3: 2.5, 4: 0.0, 5: 0.0, 6: 1.01}
     assert found["poor", 1] == pytest.approx(0.25 * 8 * (0.8 - 0.4059) / 0.5941, abs=0.01)
     assert found["late", 1] == 0.0  # no reading yet
 
 
+def test_stakes_are_capped_by_open_cost_losses_and_quality(spark):
+    signals = spark.createDataFrame([(1, SLUG, at(10), "UP", 0.3, 0.8, 0.8, 0.4, 0.6, 0.4), (2, SLUG, at(30), "UP", 0.3, 0.8, 0.8, 0.4, 0.6, None)],
+                                    "obs_id long, slug string, ts timestamp, signal_side string, conviction double, p_smooth double, p_raw double, "
+                                    "up_ask double, down_ask double, quality double")
+    balances = spark.createDataFrame([(1, "a", START, 100.0), (2, "b", START, 100.0)], "id long, account string, timestamp double, cash double")
+    cost = spark.createDataFrame([("a", 1, int(START * 1e6), 38.0), ("a", 2, int((START + 20) * 1e6), 39.0)], "account string, id long, _ou long, open_cost double")
+    streaks = spark.createDataFrame([(1, "a", START + 5, 1, 1)], "id long, account string, timestamp double, loss_streak int, recent_losses int")
+    sized = decisions.exposure_sizing(decisions.kelly_budget(signals, balances, states=decisions.account_states(cost, streaks), keep=("quality",)))
+    assert multiplied_last(sized)
+    found = {(row["account"], row["obs_id"]): row["stake"] for row in sized.collect()}
+    assert found == pytest.approx({("a", 1): 2 * 0.85 / 2, ("a", 2): 0.85, ("b", 1): 2.5, ("b", 2): 5.0})
+
+
 def test_a_stale_bid_blocks_an_exit(spark, monkeypatch):
     rows = [(1, 10, 200.0, 0.96), (2, 11, 199.0, None), (3, 12, 198.0, None), (4, 13, 197.0, 0.97), (5, 190, 20.0, 0.97), (6, 9, 201.0, None)]
     path = spark.createDataFrame([("a", SLUG, "UP", i, at(second), left, bid, 10.0, 5.0, None) for i, second, left, bid in rows],
