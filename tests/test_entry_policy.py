@@ -66,6 +66,7 @@ def test_stakes_follow_the_cash_of_each_account(spark):
     balances = spark.createDataFrame([(1, "rich", START, 1000.0), (2, "poor", START, 500.0), (3, "poor", START + 5, 8.0), (4, "late", START + 50, 9.0)],
                                      "id long, account string, timestamp double, cash double")
     budgets = decisions.kelly_budget(signals, balances)
+    assert multiplied_last(budgets)
     found = {(row["account"], row["obs_id"]): row["budget"] for row in budgets.collect()}
     assert {i: found["rich", i] for i in range(1, 7)} == {1: 5.0, 2: 2.5, 3: 2.5, 4: 0.0, 5: 0.0, 6: 1.01}
     assert found["poor", 1] == pytest.approx(0.25 * 8 * (0.8 - 0.4059) / 0.5941, abs=0.01)
