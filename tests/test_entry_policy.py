@@ -53,6 +53,7 @@ def test_screen_reaches_each_floor_for_each_account(spark):
     streaks = spark.createDataFrame([(1, "a", START, "UP", 3), (2, "b", START, "UP", 2), (3, "b", START + 900, "UP", 3)],
                                     "id long, account string, timestamp double, side string, side_streak int")
     screened = decisions.policy_screen(gates, streaks, polls(spark))
+    assert multiplied_last(screened)
     found = {(row["account"], row["obs_id"]): row["screen"] for row in screened.collect()}
     expected = {("a", i): case[0] for i, case in enumerate(cases)}
     assert found == expected | {("b", i): "pass" if reason == "loss streak" else reason for (_, i), reason in expected.items()}
