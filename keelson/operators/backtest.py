@@ -22,7 +22,8 @@ def first_entries(observations: DataFrame, outcomes: DataFrame) -> DataFrame:
     levels at or above it.
     """
     cost = F.when(F.col("signal_side") == "UP", F.col("cost_up")).when(F.col("signal_side") == "DOWN", F.col("cost_down"))
-    level = sum((F.when(F.col("conviction") >= floor, 1).otherwise(0) for floor in FLOORS), F.lit(0))
+    # As the one element of an array, conviction is worked out once, not for every floor.
+    level = F.transform(F.array("conviction"), lambda c: sum((F.when(c >= floor, 1).otherwise(0) for floor in FLOORS), F.lit(0)))[0]
     usable = observations.select("slug", F.struct("ts", "obs_id", cost.alias("cost"), F.col("signal_side").alias("side")).alias("entry"), level.alias("level"))
     per_level = usable.filter((F.col("level") > 0) & F.col("entry.cost").isNotNull()).groupBy("slug", "level").agg(F.min("entry").alias("entry"))
     reached = per_level.select("slug", "entry", F.explode(F.sequence(F.lit(1), "level")).alias("floor"))

@@ -182,20 +182,11 @@ def drift_probability(features: DataFrame, ticks: DataFrame, max_window: int = 3
     f = with_market(features).withColumn("_pu", F.unix_micros("ts"))
     windows = sorted({min(max_window, int(0.8 * s)) for s in (300, 900)})
     lb = max(windows)
-    ticks_b = tk.blocked(ticks, lb, block_s).select(
-        "asset", "_blk", "seq", "_us", "price", "_prev_price", F.col("_prev_us").cast("double").alias("_prev_us"),
-        "_idx", F.lit(None).cast("bigint").alias("_probe"),
-    )
-    block_us = int(block_s * US)
-    probes = f.select(
-        "asset", F.floor(F.col("_pu") / block_us).alias("_blk"), F.lit(None).cast("bigint").alias("seq"),
-        F.col("_pu").alias("_us"), F.lit(None).cast("double").alias("price"),
-        F.lit(None).cast("double").alias("_prev_price"), F.lit(None).cast("double").alias("_prev_us"),
-        F.lit(None).cast("bigint").alias("_idx"), F.col("obs_id").alias("_probe"),
-    )
+    probes = f.select("asset", F.floor(F.col("_pu") / int(block_s * US)).alias("_blk"), F.col("obs_id").alias("seq"), F.col("_pu").alias("_us"),
+                      F.lit(None).cast("double").alias("price"), F.lit(kern.PROBE).alias("_kind"), F.lit(0).cast("long").alias("_n")).filter("seq is not null")
     kernel = kern.drift_block
     schema = "obs_id long, " + ", ".join(f"mu_{w} double, sigma_{w} double, n_{w} long" for w in windows)
-    frames = ticks_b.unionByName(probes).groupBy("asset", "_blk").applyInPandas(
+    frames = tk.blocked(ticks, lb, block_s).unionByName(probes).groupBy("asset", "_blk").applyInPandas(
         lambda pdf: kernel(pdf, windows), schema)
 
     def pick(name):

@@ -19,6 +19,25 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 US = 1_000_000
+#: Rows of a block: its own ticks, ticks of the lookback before it, what came before the block, and times to look at.
+OWN, EARLIER, BEFORE, PROBE = range(4)
+
+
+def opened(pdf: pd.DataFrame) -> pd.DataFrame:
+    """The ticks of a block of ``ticks.blocked`` in order, with their 1-based position in the asset's whole series.
+
+    ``_prev_price`` and ``_prev_us`` are those of the tick before the first one. They are needed only where the block's own
+    ticks come first, as frames never reach back to the first tick of the lookback's copies."""
+    kind = pdf["_kind"].to_numpy()
+    ticks = pdf[kind <= EARLIER].sort_values(["_us", "seq"], kind="mergesort", ignore_index=True)
+    own = ticks["_kind"].to_numpy() == OWN
+    earlier = int((~own).sum())
+    n, price, us = 0, np.nan, np.nan
+    if len(ticks):
+        n, price, us = pdf.loc[kind == BEFORE, ["_n", "price", "_us"]].iloc[0]
+    if earlier or np.isnan(price):
+        price = us = np.nan
+    return ticks.assign(_prev_price=price, _prev_us=us, _idx=int(n) - earlier + 1 + np.arange(len(ticks)), _own=own)
 
 
 def _steps(price: np.ndarray, us: np.ndarray, prev_price: np.ndarray, prev_us: np.ndarray):
@@ -53,7 +72,7 @@ def momentum_block(pdf: pd.DataFrame, lookbacks: list[int]) -> pd.DataFrame:
     cu = _csum(up)
     idx = pdf["_idx"].to_numpy("int64")
     n_all = np.arange(len(us))
-    out = {"seq": pdf["seq"].to_numpy(), "_own": pdf["_own"].to_numpy()}
+    out = {"seq": pdf["seq"].to_numpy(), "us": us, "_own": pdf["_own"].to_numpy()}
     with np.errstate(divide="ignore", invalid="ignore"):
         pair = 0.65 * np.tanh(500 * (price / before - 1)) + 0.35 * ((price > before).astype("float64") - 0.5)
         for lb in lookbacks:
@@ -84,7 +103,7 @@ def volatility_block(pdf: pd.DataFrame, lookback_s: int, min_idx: int = 10, min_
         vol = np.sqrt(np.maximum(var, 1e-20))
     idx = pdf["_idx"].to_numpy("int64")
     vol = np.where((idx < min_idx) | (n < min_frame) | (steps < min_steps), 0.0, vol)
-    res = pd.DataFrame({"seq": pdf["seq"].to_numpy(), "vol": vol, "_own": pdf["_own"].to_numpy()})
+    res = pd.DataFrame({"seq": pdf["seq"].to_numpy(), "us": us, "vol": vol, "_own": pdf["_own"].to_numpy()})
     return res[res["_own"]].drop(columns="_own")
 
 
@@ -103,7 +122,7 @@ def acceleration_block(pdf: pd.DataFrame, half_s: int, min_ticks: int) -> pd.Dat
         accel = np.tanh(1000 * ((price / price[j_recent] - 1) - (price[safe_last] / price[j_early] - 1)))
     idx = pdf["_idx"].to_numpy("int64")
     accel = np.where((idx < min_ticks) | (n_recent < 2) | (n_early < 2), 0.0, accel)
-    res = pd.DataFrame({"seq": pdf["seq"].to_numpy(), "accel": accel, "_own": pdf["_own"].to_numpy()})
+    res = pd.DataFrame({"seq": pdf["seq"].to_numpy(), "us": us, "accel": accel, "_own": pdf["_own"].to_numpy()})
     return res[res["_own"]].drop(columns="_own")
 
 
@@ -111,9 +130,8 @@ def drift_block(pdf: pd.DataFrame, windows: list[int], min_idx: int = 10, min_fr
                 min_steps: int = 3) -> pd.DataFrame:
     """Drift inputs for the probe rows (feature observations) of one block: for each window W, the log
     return per second between the first and last tick in [t - W, t] and the realized volatility there."""
-    ticks = pdf[pdf["_probe"].isna()].sort_values(["_us", "seq"], kind="mergesort")
-    probes = pdf[pdf["_probe"].notna()]
-    out = {"obs_id": probes["_probe"].to_numpy("int64")}
+    ticks, probes = opened(pdf), pdf[pdf["_kind"] == PROBE]
+    out = {"obs_id": probes["seq"].to_numpy("int64")}
     if len(probes) == 0:
         for w in windows:
             out[f"mu_{w}"], out[f"sigma_{w}"], out[f"n_{w}"] = [], [], []
@@ -158,4 +176,4 @@ def features_block(pdf: pd.DataFrame, lookbacks: list[int], vol_lookback: int, h
     mom = momentum_block(pdf, lookbacks)
     vol = volatility_block(pdf, vol_lookback)
     acc = acceleration_block(pdf, half_s, min_ticks)
-    return mom.merge(acc, on="seq").merge(vol, on="seq")
+    return mom.assign(accel=acc["accel"], vol=vol["vol"])  # all three have the ticks in the same order

@@ -10,11 +10,12 @@ block) come from a small per-block summary carried forward per asset.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keelson.functions.json import as_double
-
 US = 1_000_000
 # Lowest plausible price per source; the on-chain oracle publishes unscaled values below this by mistake.
 SOURCE_FLOORS = {"oracle": 10000.0}
@@ -25,7 +26,7 @@ def tick_rows(raw: DataFrame, floors: dict[str, float] | None = None) -> DataFra
     """Parsed, plausible ticks: tick time is the source time, else arrival; the price must parse after
     trimming as a finite number above the source's floor. Repeats are not removed here."""
     floors = floors or SOURCE_FLOORS
-    price = as_double(F.trim(F.col("price")))
+    price = F.trim("price").try_cast("double")
     floor = F.lit(DEFAULT_FLOOR)
     for src, lo in floors.items():
         floor = F.when(F.col("source") == src, F.lit(lo)).otherwise(floor)
@@ -35,7 +36,8 @@ def tick_rows(raw: DataFrame, floors: dict[str, float] | None = None) -> DataFra
         price.alias("price"),
         floor.alias("_floor"),
     )
-    return ticks.filter(F.col("price").isNotNull() & (F.col("price") > F.col("_floor"))).drop("_floor")
+    # NaN is greater than infinity, so this leaves finite numbers only.
+    return ticks.filter((F.col("price") > F.col("_floor")) & (F.col("price") < float("inf"))).drop("_floor")
 
 
 def clean_ticks(raw: DataFrame, floors: dict[str, float] | None = None) -> DataFrame:
@@ -43,48 +45,44 @@ def clean_ticks(raw: DataFrame, floors: dict[str, float] | None = None) -> DataF
     return tick_rows(raw, floors).dropDuplicates(["seq"])
 
 
-def blocked(ticks: DataFrame, lookback_s: float, block_s: float, key: str = "asset") -> DataFrame:
-    """Ticks tagged with their block (``_blk``, ``_own`` true) plus halo copies for the next block.
+def blocked(ticks: DataFrame, lookback_s: float, block_s: float) -> DataFrame:
+    """What ``tick_kernels.opened`` needs of each (asset, ``_blk``): its ticks, copies of those from the lookback before it,
+    and one row with the number of the asset's ticks before the block (``_n``) and the last of them.
 
-    Adds ``_us`` (tick time in microseconds), ``_prev_price``/``_prev_us`` (the previous tick of the same key,
-    across blocks) and ``_idx`` (1-based position of the tick in its key's whole series).
+    ``_kind`` tells these rows apart. Ticks without asset or time are left out.
     """
+    from keelson.operators import tick_kernels as kern
+
     if block_s < lookback_s:
         raise ValueError("block_s must be at least lookback_s")
     block_us = int(block_s * US)
-    t = ticks.withColumn("_us", F.unix_micros("tick_ts")).withColumn("_blk", F.floor(F.col("_us") / block_us))
-    order = ["_us", "seq"]
-    # Per-block summary: rows and last tick; small, so one window per key is cheap.
-    summary = t.groupBy(key, "_blk").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.max_by(F.struct("price", "_us"), F.struct(*order)).alias("_last"),
-    )
-    sw = Window.partitionBy(key).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.select(
-        key, "_blk",
-        F.coalesce(F.sum("_n").over(sw), F.lit(0)).alias("_before"),
-        F.last("_last", ignorenulls=True).over(sw).alias("_carry"),
-    )
-    w = Window.partitionBy(key, "_blk").orderBy(*order)
-    own = t.withColumn("_rn", F.row_number().over(w)).join(summary, [key, "_blk"])
-    own = own.withColumns({
-        "_prev_price": F.when(F.col("_rn") == 1, F.col("_carry.price")).otherwise(F.lag("price").over(w)),
-        "_prev_us": F.when(F.col("_rn") == 1, F.col("_carry._us")).otherwise(F.lag("_us").over(w)),
-        "_idx": F.col("_before") + F.col("_rn"),
-        "_own": F.lit(True),
-    }).drop("_rn", "_before", "_carry")
-    halo = own.filter(F.col("_us") >= (F.col("_blk") + 1) * block_us - int(lookback_s * US)).withColumns({
-        "_blk": F.col("_blk") + 1, "_own": F.lit(False),
-    })
-    return own.unionByName(halo)
+    t = ticks.select("asset", "seq", F.unix_micros("tick_ts").alias("_us"), "price").filter("asset is not null and _us is not null")
+    own = F.floor(F.col("_us") / block_us)
+    last = F.col("_us") >= (own + 1) * block_us - int(lookback_s * US)
+    copies = t.select("*", own.alias("_own_blk"), F.explode(F.when(last, F.array(own, own + 1)).otherwise(F.array(own))).alias("_blk"))
+    is_own = F.col("_blk") == F.col("_own_blk")
+    rows = copies.select("asset", "_blk", "seq", "_us", "price", F.when(is_own, kern.OWN).otherwise(kern.EARLIER).alias("_kind"), F.lit(0).cast("long").alias("_n"))
+    # Per-block summary: rows and last tick; small, so one window per asset is cheap.
+    summary = copies.groupBy("asset", "_blk").agg(
+        F.count_if(is_own).alias("_n"), F.max(F.when(is_own, F.struct("_us", "seq", "price"))).alias("_last"))
+    before = Window.partitionBy("asset").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = summary.select("asset", "_blk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n"), F.last("_last", ignorenulls=True).over(before).alias("_last"))
+    heads = carried.select("asset", "_blk", F.lit(0).cast("long").alias("seq"), F.coalesce("_last._us", F.lit(0)).alias("_us"), F.col("_last.price").alias("price"),
+                           F.lit(kern.BEFORE).alias("_kind"), "_n")
+    return rows.unionByName(heads)
 
 
 MOMENTUM_LOOKBACKS = [5, 15, 30, 60, 150, 300]
 
 
-def _block_input(b: DataFrame) -> DataFrame:
-    return b.select("asset", "_blk", "seq", "_us", "price", "_prev_price",
-                    F.col("_prev_us").cast("double").alias("_prev_us"), "_idx", "_own")
+def _scored(ticks: DataFrame, lookback_s: float, block_s: float, kernel: Callable[[pd.DataFrame], pd.DataFrame], scores: str) -> DataFrame:
+    """``seq``, ``asset`` and ``tick_ts`` of each tick with the ``scores`` that ``kernel`` finds in its block."""
+    from keelson.operators import tick_kernels as kern
+
+    opened = kern.opened
+    found = blocked(ticks, lookback_s, block_s).groupBy("asset", "_blk").applyInPandas(
+        lambda key, pdf: kernel(opened(pdf)).assign(asset=key[0]), f"seq long, asset string, us long, {scores}")
+    return found.filter("seq is not null").withColumn("tick_ts", F.timestamp_micros("us"))
 
 
 def momentum(ticks: DataFrame, lookbacks: list[int] | None = None, block_s: float = 3600.0) -> DataFrame:
@@ -94,12 +92,9 @@ def momentum(ticks: DataFrame, lookbacks: list[int] | None = None, block_s: floa
     from keelson.operators import tick_kernels as kern
 
     lookbacks = lookbacks or MOMENTUM_LOOKBACKS
-    schema = "seq long, " + ", ".join(f"mom_{lb} double" for lb in lookbacks)
     kernel = kern.momentum_block
-    scores = _block_input(blocked(ticks, max(lookbacks), block_s)).groupBy("asset", "_blk").applyInPandas(
-        lambda pdf: kernel(pdf, lookbacks), schema)
-    rounded = scores.select("seq", *[F.round(f"mom_{lb}", 4).alias(f"mom_{lb}") for lb in lookbacks])
-    return ticks.select("seq", "asset", "tick_ts").join(rounded, "seq")
+    scores = _scored(ticks, max(lookbacks), block_s, lambda pdf: kernel(pdf, lookbacks), ", ".join(f"mom_{lb} double" for lb in lookbacks))
+    return scores.select("seq", "asset", "tick_ts", *[F.round(f"mom_{lb}", 4).alias(f"mom_{lb}") for lb in lookbacks])
 
 
 def acceleration(ticks: DataFrame, half_s: int = 30, min_ticks: int = 10, block_s: float = 3600.0) -> DataFrame:
@@ -108,9 +103,7 @@ def acceleration(ticks: DataFrame, half_s: int = 30, min_ticks: int = 10, block_
     from keelson.operators import tick_kernels as kern
 
     kernel = kern.acceleration_block
-    acc = _block_input(blocked(ticks, 2 * half_s, block_s)).groupBy("asset", "_blk").applyInPandas(
-        lambda pdf: kernel(pdf, half_s, min_ticks), "seq long, accel double")
-    return ticks.select("seq", "asset", "tick_ts").join(acc, "seq")
+    return _scored(ticks, 2 * half_s, block_s, lambda pdf: kernel(pdf, half_s, min_ticks), "accel double").select("seq", "asset", "tick_ts", "accel")
 
 
 def volatility(ticks: DataFrame, lookback_s: int = 300, block_s: float = 3600.0) -> DataFrame:
@@ -118,9 +111,7 @@ def volatility(ticks: DataFrame, lookback_s: int = 300, block_s: float = 3600.0)
     from keelson.operators import tick_kernels as kern
 
     kernel = kern.volatility_block
-    vol = _block_input(blocked(ticks, lookback_s, block_s)).groupBy("asset", "_blk").applyInPandas(
-        lambda pdf: kernel(pdf, lookback_s), "seq long, vol double")
-    return ticks.select("seq", "asset", "tick_ts").join(vol, "seq")
+    return _scored(ticks, lookback_s, block_s, lambda pdf: kernel(pdf, lookback_s), "vol double").select("seq", "asset", "tick_ts", "vol")
 
 
 def features(ticks: DataFrame, lookbacks: list[int] | None = None, vol_lookback: int = 300, half_s: int = 30,
@@ -130,12 +121,10 @@ def features(ticks: DataFrame, lookbacks: list[int] | None = None, vol_lookback:
 
     lookbacks = lookbacks or MOMENTUM_LOOKBACKS
     reach = max(max(lookbacks), vol_lookback, 2 * half_s)
-    schema = "seq long, " + ", ".join(f"mom_{lb} double" for lb in lookbacks) + ", accel double, vol double"
     kernel = kern.features_block
-    out = _block_input(blocked(ticks, reach, block_s)).groupBy("asset", "_blk").applyInPandas(
-        lambda pdf: kernel(pdf, lookbacks, vol_lookback, half_s, min_ticks), schema)
-    out = out.select("seq", *[F.round(f"mom_{lb}", 4).alias(f"mom_{lb}") for lb in lookbacks], "accel", "vol")
-    return ticks.select("seq", "asset", "tick_ts").join(out, "seq")
+    out = _scored(ticks, reach, block_s, lambda pdf: kernel(pdf, lookbacks, vol_lookback, half_s, min_ticks),
+                  ", ".join(f"mom_{lb} double" for lb in lookbacks) + ", accel double, vol double")
+    return out.select("seq", "asset", "tick_ts", *[F.round(f"mom_{lb}", 4).alias(f"mom_{lb}") for lb in lookbacks], "accel", "vol")
 
 
 def in_market_windows(ticks: DataFrame, markets: DataFrame, bucket_s: int = 300) -> DataFrame:

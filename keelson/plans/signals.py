@@ -78,7 +78,7 @@ def market_calibration(spark, folder):
 
 
 def book_features(spark, folder):
-    return sg.book_features(features(spark, folder), trading.clean_ticks(spark, folder))
+    return sg.book_features(features(spark, folder), trading.kept_ticks(spark, folder))
 
 
 def composite_signal(spark, folder, mode: str = "composite"):
@@ -96,14 +96,15 @@ def signal_conviction(spark, folder):
     return conviction_rows(spark, folder).select("obs_id", "slug", "ts", "signal_side", "edge", "conviction")
 
 
-def conviction_rows(spark, folder) -> DataFrame:
+def conviction_rows(spark, folder, ticks: DataFrame | None = None) -> DataFrame:
     """Feature rows with their conviction, which the drift model's side raises or lowers."""
     rows = features(spark, folder)
-    return sg.conviction(sg.regime(rows), drift=sg.drift_probability(rows, trading.clean_ticks(spark, folder)))
+    return sg.conviction(sg.regime(rows), drift=sg.drift_probability(rows, trading.kept_ticks(spark, folder) if ticks is None else ticks))
 
 
 def walk_forward_backtest(spark, folder):
-    return backtest.walk_forward(sg.net_value(conviction_rows(spark, folder)), trading.outcomes(spark, folder))
+    ticks = trading.kept_ticks(spark, folder)
+    return backtest.walk_forward(sg.net_value(conviction_rows(spark, folder, ticks)), trading.kept(trading.outcomes(spark, folder, ticks), "outcomes"))
 
 
 def momentum_weight_fit(spark, folder):

@@ -152,8 +152,7 @@ def tick_features(ticks: DataFrame, delay: str = DELAY) -> DataFrame:
             block = rows[:ready].rename(columns={"us": "_us"})
             # The first row is the one before all frames, or the asset's first tick.
             block = block.assign(_prev_price=np.nan, _prev_us=np.nan, _idx=seen - first + 1 + np.arange(ready), _own=np.arange(ready) >= first)
-            scores = kernels.features_block(block, lookbacks, LOOKBACK_S, 30, 10)
-            found = rows[["seq", "us"]].merge(scores, on="seq")
+            found = kernels.features_block(block, lookbacks, LOOKBACK_S, 30, 10)
             found.insert(1, "asset", key[0])
             yield found
             seen, done = seen + int(ready - first), int(times[ready - 1])
