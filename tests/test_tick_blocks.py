@@ -37,3 +37,7 @@ def cleans_once(job, spark, data_dir):
 
 def test_the_backtest_cleans_ticks_once(spark, data_dir):
     assert cleans_once(signals.walk_forward_backtest, spark, data_dir)
+
+
+def test_the_blended_signal_cleans_ticks_once(spark, data_dir):
+    assert cleans_once(decisions.blended_signal, spark, data_dir)
