@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, StatefulProcessor, StatefulProcessorHandle, TimerValues
 
 from keelson.operators import ledger as lg
 from keelson.operators import risk as rk
@@ -30,6 +31,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 #: Rows can be so late.
 DELAY = "10 minutes"
 US = 1_000_000
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _pack(rows: pd.DataFrame) -> bytes:
@@ -129,41 +131,102 @@ def settled(closed: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- tick features
 
 LOOKBACK_S = 300
+#: Waiting ticks are kept and finished in blocks of so many microseconds.
+BLOCK_US = 900 * US
+#: So many new ticks are sorted into blocks at once.
+SORTED = 1 << 20
+TICK = np.dtype([("us", "int64"), ("seq", "int64"), ("price", "float64")])
+
+
+def _parts(batches: Iterator[pd.DataFrame]) -> Iterator[np.ndarray]:
+    """The ticks of all batches, about ``SORTED`` at a time."""
+    held: list[np.ndarray] = []
+    for batch in batches:
+        ticks = np.empty(len(batch), TICK)
+        for name in TICK.names:
+            ticks[name] = batch[name]
+        held.append(ticks)
+        if sum(map(len, held)) >= SORTED:
+            yield np.concatenate(held)
+            held = []
+    if held:
+        yield np.concatenate(held)
+
+
+class TickFeatures(StatefulProcessor):
+    """Scores the ticks of an asset block by block, so no more than one block is in memory at once.
+
+    ``waiting`` has the ticks that wait, in one or several parts of each block. ``last`` has the time of the newest finished
+    tick, how many are finished, the number of the next part, and the finished ticks that later ones look back on."""
+
+    def __init__(self, lookbacks: list[int]):
+        self.lookbacks = lookbacks
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.waiting = handle.getMapState("waiting", "block long, part long", "ticks binary")
+        self.last = handle.getValueState("last", "done long, seen long, part long, ticks binary")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues) -> Iterator[pd.DataFrame]:
+        done, seen, part, before = self.last.get() if self.last.exists() else (-(1 << 62), 0, 0, b"")
+        for ticks in _parts(rows):
+            ticks = ticks[ticks["us"] > done]
+            ticks = ticks[np.argsort(ticks["us"], kind="stable")]
+            blocks, starts = np.unique(ticks["us"] // BLOCK_US, return_index=True)
+            for block, start, end in zip(blocks, starts, [*starts[1:], len(ticks)]):
+                self.waiting.updateValue((int(block), part), (ticks[start:end].tobytes(),))
+            part += 1
+        self.last.update((done, seen, part, bytes(before)))
+        yield from self.finish(key[0], timerValues.getCurrentWatermarkInMs())
+
+    def handleExpiredTimer(self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo) -> Iterator[pd.DataFrame]:
+        yield from self.finish(key[0], timerValues.getCurrentWatermarkInMs())
+
+    def finish(self, asset: str, watermark_ms: int) -> Iterator[pd.DataFrame]:
+        """Score the waiting ticks up to the watermark and set a timer for the next one."""
+        done, seen, next_part, before = self.last.get()
+        before, until, parts = np.frombuffer(bytes(before), TICK), watermark_ms * 1000, {}
+        for block, part in self.waiting.keys():
+            parts.setdefault(block, []).append(part)
+        for block in sorted(parts):
+            if block * BLOCK_US > until:
+                self.handle.registerTimer(block * BLOCK_US // 1000)
+                break
+            ticks = np.concatenate([np.frombuffer(bytes(self.waiting.getValue((block, part))[0]), TICK) for part in sorted(parts[block])])
+            ticks = ticks[np.unique(ticks["seq"], return_index=True)[1]]
+            ticks = ticks[np.lexsort((ticks["seq"], ticks["us"]))]
+            ready = int(np.searchsorted(ticks["us"], until, "right"))
+            if ready:
+                found = np.concatenate([before, ticks[:ready]])
+                # The first row is the one before all frames, or the asset's first tick.
+                own = np.arange(len(found)) >= len(before)
+                rows = pd.DataFrame({"seq": found["seq"], "_us": found["us"], "price": found["price"], "_prev_price": np.nan, "_prev_us": np.nan,
+                                     "_idx": seen - len(before) + 1 + np.arange(len(found)), "_own": own})
+                scored = kernels.features_block(rows, self.lookbacks, LOOKBACK_S, 30, 10)
+                scored.insert(1, "asset", asset)
+                yield scored
+                seen, done = seen + ready, int(found["us"][-1])
+                before = found[max(0, np.searchsorted(found["us"], done - LOOKBACK_S * US, "left") - 1):]
+                for part in parts[block]:
+                    self.waiting.removeKey((block, part))
+                if ready < len(ticks):
+                    self.waiting.updateValue((block, parts[block][0]), (ticks[ready:].tobytes(),))
+            if ready < len(ticks):
+                self.handle.registerTimer(math.ceil(int(ticks["us"][ready]) / 1000))
+                break
+        self.last.update((done, seen, next_part, before.tobytes()))
 
 
 def tick_features(ticks: DataFrame, delay: str = DELAY) -> DataFrame:
     """Momentum, acceleration and volatility of each clean tick, once it is older than the allowed delay.
 
     Per asset the state holds the ticks of the last 300 seconds before the newest finished one, and those that wait.
-    Repeated messages count once."""
+    Repeated messages count once. Streams that start after this keep their state in RocksDB, which state of several parts needs."""
     lookbacks = tk.MOMENTUM_LOOKBACKS
     schema = "seq long, asset string, us long, " + ", ".join(f"mom_{x} double" for x in lookbacks) + ", accel double, vol double"
-
-    def run(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        kept, done, seen = (_unpack(state.get[0]), state.get[1], state.get[2]) if state.exists else (None, -(1 << 62), 0)
-        rows = _all((batch.drop(columns="tick_ts") for batch in batches), kept)
-        if rows is None:
-            return
-        rows = rows.drop_duplicates("seq").sort_values(["us", "seq"], ignore_index=True)
-        times = rows["us"].to_numpy("int64")
-        until = state.getCurrentWatermarkMs() * 1000
-        first, ready = np.searchsorted(times, done, "right"), np.searchsorted(times, until, "right")
-        if ready > first:
-            block = rows[:ready].rename(columns={"us": "_us"})
-            # The first row is the one before all frames, or the asset's first tick.
-            block = block.assign(_prev_price=np.nan, _prev_us=np.nan, _idx=seen - first + 1 + np.arange(ready), _own=np.arange(ready) >= first)
-            found = kernels.features_block(block, lookbacks, LOOKBACK_S, 30, 10)
-            found.insert(1, "asset", key[0])
-            yield found
-            seen, done = seen + int(ready - first), int(times[ready - 1])
-        start = max(0, np.searchsorted(times, done - LOOKBACK_S * US, "left") - 1)
-        state.update((_pack(rows[start:]), done, seen))
-        if ready < len(rows):
-            state.setTimeoutTimestamp(math.ceil(times[ready] / 1000))
-
+    ticks.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     timed = ticks.withWatermark("tick_ts", delay).select("tick_ts", "asset", "seq", F.unix_micros("tick_ts").alias("us"), "price")
-    scored = timed.select("tick_ts", "asset", "seq", "us", "price").groupBy("asset").applyInPandasWithState(
-        run, schema, "rows binary, done long, seen long", "append", "EventTimeTimeout")
+    scored = timed.groupBy("asset").transformWithStateInPandas(TickFeatures(lookbacks), schema, "append", "EventTime")
     return scored.select("seq", "asset", F.timestamp_micros("us").alias("tick_ts"), *[F.round(f"mom_{x}", 4).alias(f"mom_{x}") for x in lookbacks],
                          "accel", "vol")
 

@@ -1,7 +1,10 @@
 """Streams that wait in event time equal their batch forms, over several landed files and across a restart."""
 
 import os
+from types import SimpleNamespace
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,6 +83,41 @@ def test_tick_features_stream(spark, scratch_dir, feed):
     assert {key for key in found if found[key] != every[key]} == set()
 
 
+class State(dict):
+    """State of one key in memory: a map, or one value under the key ``None``."""
+    getValue, updateValue, removeKey = dict.get, dict.__setitem__, dict.pop
+
+    def exists(self):
+        return None in self
+
+    def get(self):
+        return self[None]
+
+    def update(self, value):
+        self[None] = value
+
+
+def test_tick_features_are_scored_block_by_block():
+    times = np.cumsum(np.random.default_rng(1).integers(1, 20_000_000, 2000))  # five and a half hours that arrive at once
+    ticks = pd.DataFrame({"us": times, "seq": np.arange(2000), "price": 100 + np.sin(np.arange(2000))})
+    timers, states = [], {"waiting": State(), "last": State()}
+    features = event_time.TickFeatures([5, 300])
+    features.init(SimpleNamespace(getMapState=lambda name, *_: states[name], getValueState=lambda name, *_: states[name], registerTimer=timers.append))
+
+    def at(ms):
+        return SimpleNamespace(getCurrentWatermarkInMs=lambda: ms)
+
+    shuffled = ticks.sample(frac=1, random_state=1)
+    assert list(features.handleInputRows(("btc",), iter([shuffled[:900], shuffled[900:], shuffled[:50]]), at(0))) == [] and len(timers) == 1
+    half = int(times[1000] // 1000)
+    found = [rows for ms in (half, 1 << 40) for rows in features.handleExpiredTimer(("btc",), at(ms), None)]
+    assert len(found) > 20 and max(rows["us"].max() - rows["us"].min() for rows in found) < event_time.BLOCK_US
+    whole = ticks.rename(columns={"us": "_us"}).assign(_prev_price=np.nan, _prev_us=np.nan, _idx=np.arange(1, 2001), _own=True)
+    expected = event_time.kernels.features_block(whole, [5, 300], event_time.LOOKBACK_S, 30, 10)
+    pd.testing.assert_frame_equal(pd.concat(found, ignore_index=True).drop(columns="asset"), expected, atol=1e-9)
+    assert not states["waiting"]
+
+
 def test_collapsed_log_stream(spark, scratch_dir, data_dir):
     log = spark.read.parquet(os.path.join(data_dir, "sf0.01", "bot_events.parquet")).withColumn("at", F.col("id").cast("double"))
     out, checkpoint = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "checkpoint")
