@@ -52,29 +52,35 @@ def asof_each(left: DataFrame, rights: dict[str, tuple[DataFrame, str, list[str]
     ``rights`` names a struct column and tells for it the rows, their time in microseconds and the columns to attach; the struct
     is NULL when there is none yet. Of right rows at the same time, the one with the greatest values counts.
 
-    The right sides become spans of time per key, cut at the blocks in which there are left rows. So left rows are shuffled once
-    each, however many keys there are, and multiplied by the last join only.
+    The right sides become spans of time per key, which then are copied to the blocks of ``block_s`` seconds in which there are left
+    rows. So left rows are shuffled once each, however many keys there are, and multiplied by the last join only. The copies of a
+    left row stay together, so columnar files store its values once for all keys.
     """
     block_us = int(block_s * US)
+    wide_us = 30 * block_us  # spans are cut at wide blocks only, so few rows are made for each key before the copies
     changes = None
     for name, (rows, us, columns) in rights.items():
         part = rows.select(key, F.col(us).alias("_from"), F.struct(*columns).alias(name)).filter("_from is not null")
         changes = part if changes is None else changes.unionByName(part, allowMissingColumns=True)
     keys = F.broadcast(next(iter(rights.values()))[0].select(key).dropna().distinct())
     changes = changes.join(keys, key).groupBy(key, "_from").agg(*[F.max(name).alias(name) for name in rights])
-    changes = changes.withColumn("_start", F.col("_from") - F.pmod("_from", F.lit(block_us)))
+    changes = changes.withColumn("_wide", F.col("_from") - F.pmod("_from", F.lit(wide_us)))
     # Rows without a time come before everything.
     timed = left.withColumn("_at", F.coalesce(left_us, F.lit(-(1 << 62)))).withColumn("_start", F.col("_at") - F.pmod("_at", F.lit(block_us)))
 
     newest = [F.max(F.when(F.col(name).isNotNull(), F.struct("_from", name)))[name].alias(name) for name in rights]
-    known = changes.groupBy(key, "_start").agg(*newest).withColumn("_known", F.lit(1))
-    asked = timed.select("_start").distinct().crossJoin(keys).withColumn("_known", F.lit(0))
-    before = Window.partitionBy(key).orderBy("_start", "_known").rowsBetween(Window.unboundedPreceding, -1)
+    known = changes.groupBy(key, "_wide").agg(*newest).withColumn("_known", F.lit(1))
+    asked = timed.groupBy((F.col("_start") - F.pmod("_start", F.lit(wide_us))).alias("_wide")).agg(F.collect_set("_start").alias("_starts"))
+    asked = asked.crossJoin(keys).withColumn("_known", F.lit(0))
+    before = Window.partitionBy(key).orderBy("_wide", "_known").rowsBetween(Window.unboundedPreceding, -1)
     seeds = known.unionByName(asked, allowMissingColumns=True).select(
-        key, "_start", (F.col("_start") - 1).alias("_from"), "_known", *[F.last(name, ignorenulls=True).over(before).alias(name) for name in rights])
-    w = Window.partitionBy(key, "_start").orderBy("_from")
+        key, "_wide", (F.col("_wide") - 1).alias("_from"), "_known", "_starts", *[F.last(name, ignorenulls=True).over(before).alias(name) for name in rights])
+    w = Window.partitionBy(key, "_wide").orderBy("_from")
     until_now = w.rowsBetween(Window.unboundedPreceding, 0)
-    spans = changes.unionByName(seeds.filter("_known = 0").drop("_known")).select(
-        key, "_start", "_from", F.coalesce(F.lead("_from").over(w), F.col("_start") + block_us).alias("_until"),
-        *[F.last(name, ignorenulls=True).over(until_now).alias(name) for name in rights])
-    return timed.join(spans, "_start").where("_at >= _from and _at < _until").drop("_at", "_start", "_from", "_until")
+    spans = changes.unionByName(seeds.filter("_known = 0").drop("_known"), allowMissingColumns=True).select(
+        key, "_from", F.coalesce(F.lead("_from").over(w), F.col("_wide") + wide_us).alias("_until"),
+        *[F.last(name, ignorenulls=True).over(until_now).alias(name) for name in ("_starts", *rights)])
+    touched = F.filter("_starts", lambda start: (start < F.col("_until")) & (start + block_us > F.col("_from")))
+    spans = spans.select(key, F.explode(touched).alias("_start"), "_from", "_until", *rights)
+    # A merge join goes through the left rows one by one; a broadcast of them would go through the spans and scatter the copies.
+    return timed.join(spans.hint("merge"), "_start").where("_at >= _from and _at < _until").drop("_at", "_start", "_from", "_until")

@@ -1,6 +1,7 @@
 """The entry policy, stakes and exits on small rows worked out by hand. Accounts, wallets and amounts are made up."""
 
 import datetime as dt
+import itertools
 
 import pytest
 
@@ -25,6 +26,12 @@ def multiplied_last(found):
     return not any(step in top for step in ("Window", "Generate", "Sort", "Aggregate"))
 
 
+def kept_together(rows):
+    """Whether the rows of each observation follow one another, so that files need not repeat its values for each account."""
+    found = [row["obs_id"] for row in rows]
+    return len(set(found)) == len([i for i, _ in itertools.groupby(found)])
+
+
 def test_first_broken_rule_of_each_buy(spark):
     cases = [  # seconds into the market, side, conviction, up price, down price
         ("no_side", 5, None, 0.5, 0.5, 0.5), ("conviction", 5, "UP", None, 0.5, 0.5), ("conviction", 5, "DOWN", 0.035, 0.5, 0.5),
@@ -54,7 +61,9 @@ def test_screen_reaches_each_floor_for_each_account(spark):
                                     "id long, account string, timestamp double, side string, side_streak int")
     screened = decisions.policy_screen(gates, streaks, polls(spark))
     assert multiplied_last(screened)
-    found = {(row["account"], row["obs_id"]): row["screen"] for row in screened.collect()}
+    rows = screened.collect()
+    assert kept_together(rows)
+    found = {(row["account"], row["obs_id"]): row["screen"] for row in rows}
     expected = {("a", i): case[0] for i, case in enumerate(cases)}
     assert found == expected | {("b", i): "pass" if reason == "loss streak" else reason for (_, i), reason in expected.items()}
 
@@ -68,7 +77,9 @@ def test_stakes_follow_the_cash_of_each_account(spark):
                                      "id long, account string, timestamp double, cash double")
     budgets = decisions.kelly_budget(signals, balances)
     assert multiplied_last(budgets)
-    found = {(row["account"], row["obs_id"]): row["budget"] for row in budgets.collect()}
+    rows = budgets.collect()
+    assert kept_together(rows)
+    found = {(row["account"], row["obs_id"]): row["budget"] for row in rows}
     assert {i: found["rich", i] for i in range(1, 7)} == {1: 5.0, 2: 2.5, 3: 2.5, 4: 0.0, 5: 0.0, 6: 1.01}
     assert found["poor", 1] == pytest.approx(0.25 * 8 * (0.8 - 0.4059) / 0.5941, abs=0.01)
     assert found["late", 1] == 0.0  # no reading yet
