@@ -32,3 +32,11 @@ def test_each_key_has_its_latest_rows_of_every_side(spark):
     found = asof_each(spark.createDataFrame(left, "id long, us long"), sides, "account", "us").select("id", "account", "cash.cash_value", "cost.cost_value")
     expected = [(i, account, latest(cash, account, at), latest(cost, account, at)) for i, at in left for account in "ab"]
     assert sorted(map(tuple, found.collect())) == expected
+
+
+def test_spans_are_copied_to_blocks_after_they_are_sorted(spark):
+    from keelson.functions.asof import asof_each
+
+    cash = spark.createDataFrame([("a", 5, 1)], "account string, at long, cash long")
+    found = asof_each(spark.createDataFrame([(1, 5)], "id long, us long"), {"cash": (cash, "at", ["cash"])}, "account", "us")
+    assert "Generate" in found._jdf.queryExecution().optimizedPlan().toString().split("Window")[0]
